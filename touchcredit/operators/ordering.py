@@ -4,8 +4,9 @@
 module numbers rows with a range-partitioned sort instead: each range partition is
 sorted locally, ``monotonically_increasing_id`` tags rows with (partition, local
 index), and the per-partition row counts (one row per partition) give each
-partition its starting offset. Both uses of the sorted data share one exchange, so
-the range bounds are sampled once.
+partition its starting offset. The tagged rows are checkpointed (reliably, to the
+cluster's checkpoint folder) before they are counted, because range bounds are
+sampled and a recomputed sort could place rows differently.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchcredit.sources.checkpoints import ensure_checkpoint_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -30,6 +33,8 @@ def with_row_number(df: DataFrame, order: list[Column], name: str, partitions: i
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_pid", F.shiftright(F.col("_mid"), _LOCAL_BITS))
     )
+    ensure_checkpoint_dir(spark)
+    tagged = tagged.checkpoint(eager=True)
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select(
         "_pid",
