@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchcredit.functions.expressions import engagement_weight, instant_seconds, instant_text, touch_order_key
@@ -223,6 +223,13 @@ def with_journey_stats(journeys: DataFrame) -> DataFrame:
     return journeys.join(stats, ["conv_id", "_split"], "inner")
 
 
+def engagement_ihc() -> Column:
+    """A journey row's engagement share, on rows carrying ``total_weight`` and ``n_sessions``."""
+    return F.when(F.col("total_weight") > 0, engagement_weight() / F.col("total_weight")).otherwise(
+        F.lit(1.0) / F.col("n_sessions").cast("double")
+    )
+
+
 def engagement_attribution(journeys: DataFrame) -> DataFrame:
     """Built-in credit model over salted journey rows.
 
@@ -230,12 +237,12 @@ def engagement_attribution(journeys: DataFrame) -> DataFrame:
     0.5*impression`` (stored values, even outside 0/1); when the sum is not positive
     every session gets ``1 / n``. Returns ``conversion_id, session_id, ihc``.
     """
-    rows = with_journey_stats(journeys)
-    w = engagement_weight()
-    ihc = F.when(F.col("total_weight") > 0, w / F.col("total_weight")).otherwise(
-        F.lit(1.0) / F.col("n_sessions").cast("double")
-    )
-    return rows.select(F.col("conv_id").alias("conversion_id"), "session_id", ihc.alias("ihc"))
+    return engagement_from_stats(with_journey_stats(journeys))
+
+
+def engagement_from_stats(rows: DataFrame) -> DataFrame:
+    """Engagement credit of journey rows that already carry their journey figures."""
+    return rows.select(F.col("conv_id").alias("conversion_id"), "session_id", engagement_ihc().alias("ihc"))
 
 
 def last_touch_flag(journeys: DataFrame) -> DataFrame:
@@ -248,7 +255,8 @@ def last_touch_flag(journeys: DataFrame) -> DataFrame:
     )
 
 
-def _payload_select(rows: DataFrame) -> DataFrame:
+def payload_from_stats(rows: DataFrame) -> DataFrame:
+    """Payload rows of journey rows that already carry their journey figures."""
     return rows.select(
         F.col("conv_id").alias("conversion_id"),
         "session_id",
@@ -263,7 +271,7 @@ def _payload_select(rows: DataFrame) -> DataFrame:
 
 def journey_payload(journeys: DataFrame) -> DataFrame:
     """The scorer's payload row for every journey row, with the last-touch flag."""
-    return _payload_select(with_journey_stats(journeys))
+    return payload_from_stats(with_journey_stats(journeys))
 
 
 def drop_blank_conversions(payload: DataFrame) -> DataFrame:

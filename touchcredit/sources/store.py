@@ -87,6 +87,35 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def append(self, table: str, df: DataFrame) -> str:
+        """Add ``df`` as one more committed part of an append-only ``table``.
+
+        Parts live beside versions as ``<root>/<table>/part=<n>/`` and are read
+        together by :meth:`read_parts`.
+        """
+        path = f"{self.root}/{table}/part={len(self._parts(table)) + 1:06d}"
+        df.write.mode("errorifexists").parquet(path)
+        return path
+
+    def _parts(self, table: str) -> list[str]:
+        folder = f"{self.root}/{table}"
+        fs, p = self._fs_path(folder)
+        if not fs.exists(p):
+            return []
+        return sorted(
+            status.getPath().toString()
+            for status in fs.listStatus(p)
+            if status.getPath().getName().startswith("part=")
+            and fs.exists(status.getPath().suffix("/_SUCCESS"))
+        )
+
+    def read_parts(self, table: str, schema) -> DataFrame:
+        """All committed parts of an append-only table; empty with ``schema`` when none."""
+        parts = self._parts(table)
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*parts)
+
     def ensure(self, table: str) -> bool:
         """Create ``table`` empty with its declared schema when absent; True if created."""
         if self.exists(table):
