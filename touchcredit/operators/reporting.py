@@ -146,3 +146,17 @@ def last_touch_report(sessions: DataFrame, costs: DataFrame, last_touches: DataF
     return joined.withColumn("CPO", cost_per_order("cost", "orders")).withColumn(
         "ROAS", return_on_ad_spend("revenue", "cost")
     )
+
+
+def report_with_fresh_credit(sessions: DataFrame, costs: DataFrame, conversions: DataFrame) -> DataFrame:
+    """Channel report with CPO and ROAS, crediting every journey anew with engagement weights.
+
+    No stored credit is read: the credit is the built-in model's share of every
+    journey built from ``sessions`` and ``conversions``.
+    """
+    from touchcredit.operators import journeys as J
+
+    credit = J.engagement_attribution(J.salted_journeys(sessions, conversions)).withColumnRenamed(
+        "conversion_id", "conv_id"
+    )
+    return with_kpis(channel_report(sessions, costs, conversions, credit)).select(*KPI_REPORT_COLUMNS)
