@@ -175,7 +175,8 @@ def run_attribution(
     violations = C.validate_credit_sums(run_credit, settings.tolerance)
     store.write(S.CHANNEL_REPORTING, R.channel_report(sessions, costs, conversions, store.read(S.CREDIT)))
     report = store.read(S.CHANNEL_REPORTING)
-    csv_path = write_report_csv(report, report_csv_path(store.root))
+    version = store.versions(S.CHANNEL_REPORTING)[-1]
+    csv_path = write_report_csv(report, f"{report_csv_path(store.root)}/v={version:06d}")
 
     payload = J.drop_blank_conversions(rows.withColumnRenamed("conv_id", "conversion_id"))
     counts = payload.agg(F.count_distinct("conversion_id").alias("j"), F.count(F.lit(1)).alias("p")).first()
