@@ -97,17 +97,37 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def write_part(self, table: str, part_id: int, df: DataFrame) -> str:
+        """Write ``df`` as part ``part_id`` of an append-only table, once.
+
+        A part already committed under ``part_id`` (a replayed stream batch) is
+        kept and nothing is written, so appends keyed by a stream's batch id are
+        exactly once. A try that failed before committing is ignored by readers.
+        """
+        prefix = f"part={part_id:09d}-"
+        done = [p for p in self._parts(table) if p.rsplit("/", 1)[-1].startswith(prefix)]
+        if done:
+            return done[0]
+        path = f"{self.root}/{table}/{prefix}{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(path)
+        return path
+
     def _parts(self, table: str) -> list[str]:
+        """Committed part folders, one per part id, in part order."""
         folder = f"{self.root}/{table}"
         fs, p = self._fs_path(folder)
         if not fs.exists(p):
             return []
-        return sorted(
+        committed = sorted(
             status.getPath().toString()
             for status in fs.listStatus(p)
             if status.getPath().getName().startswith("part=")
             and fs.exists(status.getPath().suffix("/_SUCCESS"))
         )
+        first: dict[str, str] = {}
+        for path in committed:
+            first.setdefault(path.rsplit("/", 1)[-1].split("-", 1)[0], path)
+        return list(first.values())
 
     def read_parts(self, table: str, schema) -> DataFrame:
         """All committed parts of an append-only table; empty with ``schema`` when none."""
