@@ -147,3 +147,13 @@ def test_group_journeys_lists_touchpoints_in_time_order(worked):
     assert rows["c2"].n_sessions == 4
     assert [t.session_id for t in rows["c2"].touchpoints] == ["s1", "s2", "s3", "s4"]
     assert [t.conversion for t in rows["c2"].touchpoints] == [0, 0, 0, 1]
+
+
+def test_large_caps_rank_without_a_single_task_window(worked, monkeypatch):
+    s, c = worked
+    small = [(r.conv_id, r.rank) for r in J.earliest_conversions(c, 2).orderBy("rank").collect()]
+    monkeypatch.setattr(J, "BROADCAST_ROW_BOUND", 0)
+    large = [(r.conv_id, r.rank) for r in J.earliest_conversions(c, 2).orderBy("rank").collect()]
+    assert small == large == [("c3", 1), ("c1", 2)]
+    rows = J.first_journeys(J.salted_journeys(s, c), 1).collect()
+    assert {(r.conv_id, r.journey_rank) for r in rows} == {("c1", 1)}

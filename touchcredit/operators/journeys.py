@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchcredit.functions.expressions import engagement_weight, instant_seconds, instant_text, touch_order_key
+from touchcredit.operators.ordering import with_row_number
 
 CONVERSION_COLUMNS = ["conv_id", "user_id", "conv_date", "conv_time", "revenue"]
 SESSION_COLUMNS = [
@@ -66,7 +67,7 @@ class SkewSettings:
 
     hot_user_sessions: int = 20_000
     sessions_per_split: int = 5_000
-    max_splits: int = 512
+    max_splits: int = 4096
     max_hot_users: int = 10_000
 
 
@@ -97,10 +98,10 @@ def earliest_conversions(conversions: DataFrame, n: int | None) -> DataFrame:
     ranked = conversions.withColumn("_c_sec", instant_seconds("conv_date", "conv_time"))
     if n is not None and n > 0:
         top = ranked.orderBy(*order).limit(n)
+        if n > BROADCAST_ROW_BOUND:
+            return with_row_number(top, order, "rank").drop("_c_sec")
         return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long")).drop("_c_sec")
     # Without a cap every conversion is kept; ranks come from a distributed sort.
-    from touchcredit.operators.ordering import with_row_number
-
     return with_row_number(ranked, order, "rank").drop("_c_sec")
 
 
@@ -287,11 +288,14 @@ def first_journeys(journeys: DataFrame, n: int | None) -> DataFrame:
     ids = journeys.select("conv_id").distinct()
     if n is not None and n > 0:
         top = ids.orderBy("conv_id").limit(n)
-        ranked = top.withColumn("journey_rank", F.row_number().over(Window.orderBy("conv_id")).cast("int"))
-        side = F.broadcast(ranked) if n <= BROADCAST_ROW_BOUND else ranked
+        if n <= BROADCAST_ROW_BOUND:
+            ranked = top.withColumn("journey_rank", F.row_number().over(Window.orderBy("conv_id")).cast("int"))
+            side = F.broadcast(ranked)
+        else:
+            side = with_row_number(top, [F.col("conv_id").asc()], "journey_rank").withColumn(
+                "journey_rank", F.col("journey_rank").cast("int")
+            )
     else:
-        from touchcredit.operators.ordering import with_row_number
-
         side = with_row_number(ids, [F.col("conv_id").asc()], "journey_rank").withColumn(
             "journey_rank", F.col("journey_rank").cast("int")
         )
