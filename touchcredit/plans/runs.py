@@ -230,18 +230,23 @@ def packed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.pack_batches(journey_sizes(_sized_journeys(AttributionTables(spark, tables_dir))))
 
 
+def _stored_journeys(spark: SparkSession, tables_dir: str) -> tuple[TableStore, DataFrame]:
+    """Journey rows written once to a fresh run folder, for jobs that read them twice."""
+    store = new_run_store(spark)
+    store.write(JOURNEYS, _sized_journeys(AttributionTables(spark, tables_dir)))
+    return store, store.read(JOURNEYS)
+
+
 def request_bodies(spark: SparkSession, tables_dir: str, redistribution: dict | None = None) -> DataFrame:
     """One JSON request body per batch with its journey and session counts."""
-    rows = _sized_journeys(AttributionTables(spark, tables_dir))
-    store = new_run_store(spark)
+    store, rows = _stored_journeys(spark, tables_dir)
     store.write(BATCHES, B.pack_batches(journey_sizes(rows)))
     return B.build_requests(J.payload_from_stats(rows), store.read(BATCHES), redistribution)
 
 
 def sent_batches(spark: SparkSession, tables_dir: str, transport: Transport | None = None) -> DataFrame:
     """Send every request once and return the stored answers (status, body, error)."""
-    store = new_run_store(spark)
-    rows = _sized_journeys(AttributionTables(spark, tables_dir))
+    store, rows = _stored_journeys(spark, tables_dir)
     store.write(BATCHES, B.pack_batches(journey_sizes(rows)))
     store.write(REQUESTS, B.build_requests(J.payload_from_stats(rows), store.read(BATCHES)))
     store.append(RESPONSES, score_batches(store.read(REQUESTS), transport or EngagementTransport()))
