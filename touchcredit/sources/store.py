@@ -129,13 +129,25 @@ class TableStore:
             first.setdefault(path.rsplit("/", 1)[-1].split("-", 1)[0], path)
         return list(first.values())
 
-    def read_parts(self, table: str, schema) -> DataFrame:
-        """All committed parts of an append-only table; empty with ``schema`` when none."""
+    def read_parts(self, table: str, schema, after: int | None = None) -> DataFrame:
+        """Committed parts of an append-only table (with a part id above ``after``, if given).
+
+        Empty with ``schema`` when there are none.
+        """
         parts = self._parts(table)
+        if after is not None:
+            parts = [p for p in parts if _part_id(p) > after]
         if not parts:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*parts)
 
+    def read_last_part(self, table: str, schema, before: int | None = None) -> DataFrame:
+        """The committed part with the greatest id (below ``before``, if given); empty when none."""
+        parts = [p for p in self._parts(table) if before is None or _part_id(p) < before]
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(parts[-1])
+
     def ensure(self, table: str) -> bool:
         """Create ``table`` empty with its declared schema when absent; True if created."""
         if self.exists(table):
@@ -144,6 +156,10 @@ class TableStore:
         return True
 
 
+def _part_id(path: str) -> int:
+    return int(path.rsplit("/", 1)[-1].split("=", 1)[1].split("-", 1)[0])
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """Folder for the tables of attribution runs, from the session settings."""
     configured = spark.conf.get(WAREHOUSE_SETTING, None)
