@@ -6,7 +6,7 @@ Each job takes ``(spark, tables_dir)`` and returns a DataFrame over current rows
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchcredit.functions.expressions import instant_seconds
@@ -259,14 +259,9 @@ def distinct_journeys_per_day(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def top_journey_paths(spark: SparkSession, tables_dir: str, k: int = TOP_PATHS_K) -> DataFrame:
     """The k most frequent channel paths of converting journeys, ties by path text."""
-    grouped = J.group_journeys(_salted(AttributionTables(spark, tables_dir)))
-    paths = grouped.select(
-        F.array_join(F.transform("touchpoints", lambda x: x["channel_label"]), PATH_SEPARATOR).alias("path")
-    )
+    paths = J.channel_paths(_salted(AttributionTables(spark, tables_dir)), PATH_SEPARATOR)
     counts = paths.groupBy("path").agg(F.count(F.lit(1)).alias("journeys"))
     top = counts.orderBy(F.desc("journeys"), F.asc("path")).limit(k)
-    from pyspark.sql import Window
-
     return top.select(
         F.row_number().over(Window.orderBy(F.desc("journeys"), F.asc("path"))).cast("int").alias("rank"),
         "path",
