@@ -47,3 +47,17 @@ def test_store_versions_and_parts(spark, scratch_dir):
     assert store.read_parts("nothing", "x int").count() == 0
     with pytest.raises(FileNotFoundError):
         store.read("channel_reporting")
+
+
+def test_ensure_tables_creates_only_what_is_missing(spark, scratch_dir):
+    from touchcredit.plans.loads import ensure_tables
+    from touchcredit.sources import schemas as S
+
+    base = f"{scratch_dir}/given_credit"
+    spark.createDataFrame([("c1", "s1", 1.0)], DDL).write.parquet(base)
+    store = TableStore(spark, f"{scratch_dir}/store", {S.CREDIT: base})
+    first = {r.table_name: r.row_count for r in ensure_tables(store).collect()}
+    second = {r.table_name: r.row_count for r in ensure_tables(store).collect()}
+    assert first == second
+    assert first[S.CREDIT] == 1 and first[S.CHANNEL_REPORTING] == 0
+    assert store.versions(S.CREDIT) == [] and store.versions(S.CHANNEL_REPORTING) == [1]
