@@ -103,3 +103,11 @@ def test_journey_export_has_header_and_counts(spark, tables, scratch_dir):
     assert (journeys, rows) == (0, 0)
     files = [f for f in os.listdir(path) if f.endswith(".csv")]
     assert files and open(f"{path}/{files[0]}").readline().startswith("conversion_id,session_id,timestamp")
+
+
+def test_journey_export_respects_bounds_and_cap(spark, tables, scratch_dir):
+    _, journeys, rows = U.export_journeys_csv(tables, f"{scratch_dir}/capped", cap=2)
+    assert (journeys, rows) == (1, 2)
+    path, journeys, rows = U.export_journeys_csv(tables, f"{scratch_dir}/bounded", start="2023-09-02", end="2023-09-30")
+    assert (journeys, rows) == (1, 4)
+    assert {r.conversion_id for r in U.read_journeys_csv(spark, path).collect()} == {"c2"}
