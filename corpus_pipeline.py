@@ -7,7 +7,7 @@ starts again from files. All but the last return the columns of the documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchcredit.llm.bpe import coded_texts
@@ -18,17 +18,25 @@ from touchcredit.llm.quality import judged_documents
 from touchcredit.llm.staging import staged
 
 
+def _whole(docs: DataFrame) -> Column:
+    """All columns of a document as one, so that none can clash with what a stage adds."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return judged_documents(docs).where("kept").select(*[F.col(f"`{c}`") for c in docs.columns])
+    judged = judged_documents(docs.select(_whole(docs), "text", "lang", "source"))
+    return judged.where("kept").select("document.*")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without lines that stand in an earlier document; those left without text go."""
-    cleaned = without_repeated_lines(docs)
+    cleaned = without_repeated_lines(docs.select(_whole(docs), "doc_id", "text"))
     emptied = (F.col("n_lines_removed") > 0) & (F.length(F.btrim("text", F.lit(" \t\n\x0b\x0c\r"))) == 0)
-    columns = [F.length("text").cast("long").alias(c) if c == "n_chars" else F.col(f"`{c}`") for c in docs.columns]
-    return cleaned.where(~F.coalesce(emptied, F.lit(False))).select(*columns)
+    document = F.col("document").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        document = document.withField("n_chars", F.length("text").cast("long"))
+    return cleaned.where(~F.coalesce(emptied, F.lit(False))).select(document.alias("document")).select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

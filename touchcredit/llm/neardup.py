@@ -7,10 +7,12 @@ many random rounds as there are bins, one round per bin places all shingles ther
 coordinate fills, and the share of equal coordinates concentrates around the Jaccard
 similarity. Sketches agreeing on a whole band share a bucket.
 
-Equal sets are one class from the start. In a bucket every class is compared with one leader,
-which joins groups of any size with linear work. Classes of one bucket that are still apart
-are then compared with each other, unless their distances to the leader already rule a link
-out (Jaccard distance obeys the triangle inequality). Links are confirmed on the full sets.
+Equal sets are one class from the start. Every class is first compared with the least of its
+buckets' leaders, which joins groups of any size with one comparison each. In buckets that
+still hold several groups, all classes are compared with the bucket's leader, and those that
+are still apart with each other, unless their distances to the leader already rule a link
+out (Jaccard distance obeys the triangle inequality). Links are confirmed on the full sets, and
+only links leave the join.
 
 Null text and texts without words have empty sets and link with nothing, as do rows with a
 null id. Shorter texts are one shingle. Rows that share an id get that id's classes each.
@@ -126,10 +128,18 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def _still_apart(places: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of ``places`` (with ``bucket`` and ``set``) whose bucket holds several groups, with their group's ``root``."""
+    rooted = places.join(groups.toDF("set", "root"), "set", "left").withColumn("root", F.coalesce("root", "set"))
+    rooted = staged(rooted.select(*places.columns, "root"), "bucket-groups")
+    several = rooted.groupBy("bucket").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r <> s").select("bucket")
+    return rooted.join(staged(several, "mixed-buckets"), "bucket", "left_semi").select(*places.columns, "root")
+
+
 def duplicate_links(documents: DataFrame, sketches: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) that join every pair of similar sets directly or through others."""
     sets = sketches.where("set is not null and doc_id is not null").dropDuplicates(["set"])
-    members = staged(sets.select("set", "doc_id", F.explode("bands").alias("bucket")), "bucket-members")
+    members = staged(sets.select("set", "doc_id", F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket")), "bucket-members")
     leaders = members.groupBy("bucket").agg(F.min("set").alias("leader"), F.max("set").alias("last")).where("leader <> last").drop("last")
     full = staged(members.join(staged(leaders, "bucket-leaders"), "bucket"), "full-buckets")
 
@@ -137,25 +147,35 @@ def duplicate_links(documents: DataFrame, sketches: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", "text").join(needed, "doc_id", "left_semi").select("text")
     listed = staged(texts.mapInArrow(_listed, "set binary, shingles array<bigint>").dropDuplicates(["set"]), "shingle-sets")
 
+    linked = F.expr(f"100 * shared >= {SIMILARITY} * total")
+    closest = full.groupBy("set").agg(F.min("leader").alias("a")).where("a <> set").select("a", F.col("set").alias("b"))
+    closest = staged(_confirmed(closest, listed).where(linked).select("a", "b"), "first-links")
+    full = staged(_still_apart(full, connected_components(closest)), "open-buckets").drop("root")
+
     stars = full.where("set <> leader").select(F.col("leader").alias("a"), F.col("set").alias("b")).distinct()
     stars = staged(_confirmed(stars, listed), "leader-pairs")
-    linked = F.expr(f"100 * shared >= {SIMILARITY} * total")
-    first = stars.where(linked).select("a", "b")
+    first = closest.unionByName(stars.where(linked).select("a", "b"))
     roots = staged(connected_components(first), "leader-groups")
 
     away = stars.select(F.col("a").alias("leader"), F.col("b").alias("set"), (1 - F.col("shared") / F.col("total")).alias("away"))
-    places = full.select("bucket", "set", "leader").join(away, ["leader", "set"], "left").join(roots.toDF("set", "root"), "set", "left")
-    places = places.select("bucket", "set", F.coalesce("away", F.lit(0.0)).alias("away"), F.coalesce("root", "set").alias("root"))
-    places = staged(places, "bucket-places")
-    mixed_up = places.groupBy("bucket").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r <> s").select("bucket")
-    mixed_up = staged(places.join(staged(mixed_up, "open-buckets"), "bucket", "left_semi"), "open-places")
+    places = full.join(away, ["leader", "set"], "left").select("bucket", "set", "n", F.coalesce("away", F.lit(0.0)).alias("away"))
+    places = staged(_still_apart(places, roots), "open-places")
     limit = 1 - SIMILARITY / 100
-    loose = mixed_up.where(F.col("away") > limit).toDF("bucket", "a", "away_a", "root_a")
-    rest = loose.join(mixed_up.toDF("bucket", "b", "away_b", "root_b"), "bucket").where(
-        (F.col("root_a") != F.col("root_b")) & (F.col("away_b") > 0) & (F.abs(F.col("away_a") - F.col("away_b")) <= limit + 1e-9)
+    places = places.join(listed, "set")
+    loose = places.where(F.col("away") > limit).toDF(*[f"{c}_a" for c in places.columns])
+    others = places.toDF(*[f"{c}_b" for c in places.columns])
+    sizes = F.col("n_a") + F.col("n_b")
+    rest = loose.join(
+        others,
+        (F.col("bucket_a") == F.col("bucket_b"))
+        & (F.col("root_a") != F.col("root_b"))
+        & ((F.col("away_b") <= limit) | (F.col("set_a") < F.col("set_b")))
+        & (F.col("away_b") > 0)
+        & (F.abs(F.col("away_a") - F.col("away_b")) <= limit + 1e-9)
+        & (100 * F.least("n_a", "n_b") >= SIMILARITY * F.greatest("n_a", "n_b"))
+        & ((100 + SIMILARITY) * F.size(F.array_intersect("shingles_a", "shingles_b")) >= SIMILARITY * sizes),
     )
-    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    return first.unionByName(_confirmed(rest, listed).where(linked).select("a", "b"))
+    return first.unionByName(rest.select(F.col("set_a").alias("a"), F.col("set_b").alias("b")))
 
 
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

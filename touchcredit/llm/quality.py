@@ -101,7 +101,8 @@ def group_limits(sketches: DataFrame, groups: list[str]) -> DataFrame:
     """The least and greatest accepted value of each measure per group."""
     limits = []
     for name in _rates():
-        low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75))
+        filled = F.kll_sketch_get_n_double(name) > 0
+        low, high = (F.when(filled, F.kll_sketch_get_quantile_double(name, F.lit(q))) for q in (0.25, 0.75))
         reach = (high - low) * FENCE + SLACK[name]
         limits += [(low - reach).alias(f"least_{name}"), (high + reach).alias(f"most_{name}")]
     return sketches.select(*groups, *limits)
