@@ -3,11 +3,11 @@
 This module is shipped to Python workers, so transports defined here can run in tasks.
 """
 
+import json
 import os
 
 from pyspark.sql import SparkSession
 
-from touchcredit.operators.remote import EngagementTransport
 from touchcredit.sources import schemas as S
 
 SESSION_DDL = (
@@ -60,6 +60,21 @@ WORKED_SESSIONS = [
 WORKED_COSTS = [("s1", None), ("s2", 6.0), ("s3", 2.0), ("s4", 3.0), ("s5", 5.0), ("s9", 7.0)]
 
 
+# Made-up answers of a scorer for the worked journeys: the credit of each (conversion, session).
+WORKED_CREDIT = {
+    ("c1", "s1"): 0.4, ("c1", "s2"): 0.6,
+    ("c2", "s1"): 0.2, ("c2", "s2"): 0.3, ("c2", "s3"): 0.25, ("c2", "s4"): 0.25,
+}
+
+
+class WorkedTransport:
+    """Answers with the credit in ``WORKED_CREDIT``."""
+
+    def __call__(self, body):
+        pairs = [(r["conversion_id"], r["session_id"]) for r in json.loads(body)["customer_journeys"]]
+        return 200, json.dumps([{"conv_id": c, "session_id": s, "ihc": WORKED_CREDIT[c, s]} for c, s in pairs]), None
+
+
 class FailingTransport:
     """Answers every request with a made-up gateway error page."""
 
@@ -68,7 +83,7 @@ class FailingTransport:
 
 
 class FlakyTransport:
-    """Fails the first call of the job (made-up timeout), then answers with engagement credit."""
+    """Fails the first call of the job (made-up timeout), then answers like WorkedTransport."""
 
     def __init__(self, marker):
         self.marker = marker
@@ -79,4 +94,4 @@ class FlakyTransport:
             os.close(fd)
             return None, None, "TimeoutError: timed out"
         except FileExistsError:
-            return EngagementTransport()(body)
+            return WorkedTransport()(body)

@@ -80,8 +80,8 @@ def test_report_csv_round_trip_sorted_with_header(spark, scratch_dir):
     path = write_report_csv(spark.createDataFrame(rows, REPORT_DDL), f"{scratch_dir}/report")
     text = "".join(open(f"{path}/{f}").read() for f in sorted(__import__("os").listdir(path)) if f.endswith(".csv"))
     lines = text.splitlines()
-    assert lines[0] == "channel_name,date,cost,ihc,ihc_revenue,CPO,ROAS"
-    assert [line.split(",")[0] for line in lines[1:]] == [" Email ", "Display", '"Search']
+    assert lines[0] == '"channel_name","date","cost","ihc","ihc_revenue","CPO","ROAS"'
+    assert [line.split(",")[0] for line in lines[1:]] == ['" Email "', '"Display"', '"Search']
     back = read_report_csv(spark, path).collect()
     assert [r.channel_name for r in back] == [" Email ", "Display", "Search, paid"]
     assert back[0].ROAS is None and back[2].CPO is None
@@ -93,4 +93,4 @@ def test_empty_report_csv_is_header_only(spark, scratch_dir):
 
     files = [f for f in os.listdir(path) if f.endswith(".csv")]
     assert len(files) == 1
-    assert open(f"{path}/{files[0]}").read().strip() == "channel_name,date,cost,ihc,ihc_revenue,CPO,ROAS"
+    assert open(f"{path}/{files[0]}").read().strip() == '"channel_name","date","cost","ihc","ihc_revenue","CPO","ROAS"'

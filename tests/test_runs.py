@@ -2,6 +2,7 @@ import os
 
 import pytest
 from helpers import (
+    WorkedTransport,
     WORKED_CONVERSIONS,
     WORKED_COSTS,
     WORKED_SESSIONS,
@@ -10,7 +11,6 @@ from helpers import (
     write_raw_tables,
 )
 
-from touchcredit.operators.remote import EngagementTransport
 from touchcredit.plans import runs as U
 from touchcredit.plans.scorer import PendingBatchesError
 from touchcredit.sources import schemas as S
@@ -53,11 +53,11 @@ def test_local_run_upserts_reports_and_summarizes(spark, tables):
     }
 
 
-def test_remote_run_with_engagement_answers_equals_local(spark, tables):
+def test_remote_run_with_equal_answers_equals_local(spark, tables):
     local, remote = _store(spark, tables, "l"), _store(spark, tables, "r")
     U.run_attribution(tables, local)
     settings = U.RunSettings(mode="remote", max_journeys_per_request=1, max_sessions_per_request=3)
-    result = U.run_attribution(tables, remote, settings, EngagementTransport())
+    result = U.run_attribution(tables, remote, settings, WorkedTransport())
     assert _credit(local) == _credit(remote)
     assert result.summary.first().remote_calls == 2
 
@@ -65,17 +65,17 @@ def test_remote_run_with_engagement_answers_equals_local(spark, tables):
 def test_failed_batches_abort_before_any_credit_is_written(spark, tables):
     store = _store(spark, tables, "fail")
     with pytest.raises(PendingBatchesError):
-        U.run_attribution(tables, store, U.RunSettings(mode="remote", max_attempts=2), FailingTransport())
+        U.run_attribution(tables, store, U.RunSettings(mode="remote", max_attempts=2, run_id="r1"), FailingTransport())
     assert store.versions(S.CREDIT) == []
-    calls = store.read_parts(U.RESPONSES, U.RESPONSE_SCHEMA).collect()
+    calls = store.read_parts(U.run_table(U.RESPONSES, "r1"), U.RESPONSE_SCHEMA).collect()
     assert sorted(r.attempt for r in calls) == [1, 2]
 
 
 def test_failed_batch_is_retried(spark, tables, scratch_dir):
     store = _store(spark, tables, "flaky")
-    settings = U.RunSettings(mode="remote", max_journeys_per_request=1)
+    settings = U.RunSettings(mode="remote", max_journeys_per_request=1, run_id="r1")
     result = U.run_attribution(tables, store, settings, FlakyTransport(f"{scratch_dir}/first-call"))
-    calls = store.read_parts(U.RESPONSES, U.RESPONSE_SCHEMA).collect()
+    calls = store.read_parts(U.run_table(U.RESPONSES, "r1"), U.RESPONSE_SCHEMA).collect()
     assert sorted(r.attempt for r in calls) == [1, 1, 2]
     assert result.summary.first().remote_calls == 3
     local = _store(spark, tables, "plain")
@@ -102,7 +102,7 @@ def test_journey_export_has_header_and_counts(spark, tables, scratch_dir):
     path, journeys, rows = U.export_journeys_csv(tables, f"{scratch_dir}/none", cap=1)
     assert (journeys, rows) == (0, 0)
     files = [f for f in os.listdir(path) if f.endswith(".csv")]
-    assert files and open(f"{path}/{files[0]}").readline().startswith("conversion_id,session_id,timestamp")
+    assert files and open(f"{path}/{files[0]}").readline().startswith('"conversion_id","session_id","timestamp"')
 
 
 def test_journey_export_respects_bounds_and_cap(spark, tables, scratch_dir):
@@ -111,3 +111,31 @@ def test_journey_export_respects_bounds_and_cap(spark, tables, scratch_dir):
     path, journeys, rows = U.export_journeys_csv(tables, f"{scratch_dir}/bounded", start="2023-09-02", end="2023-09-30")
     assert (journeys, rows) == (1, 4)
     assert {r.conversion_id for r in U.read_journeys_csv(spark, path).collect()} == {"c2"}
+
+
+def test_remote_runs_over_adjoining_ranges_equal_one_local_run(spark, tables):
+    local = _store(spark, tables, "whole")
+    U.run_attribution(tables, local)
+    early, late = {"end": "2023-09-01"}, {"start": "2023-09-02"}
+    for name, order in (("forward", (early, late)), ("backward", (late, early))):
+        store = _store(spark, tables, name)
+        for days in order:
+            run = U.run_attribution(tables, store, U.RunSettings(mode="remote", **days), WorkedTransport())
+            assert run.summary.first().remote_calls == 1
+        assert _credit(store) == _credit(local)
+
+
+def test_restart_sends_only_batches_without_a_good_answer(spark, tables, scratch_dir):
+    store = _store(spark, tables, "restart")
+    once = U.RunSettings(mode="remote", max_journeys_per_request=1, max_attempts=1, run_id="r1")
+    with pytest.raises(PendingBatchesError, match="1 batches"):
+        U.run_attribution(tables, store, once, FlakyTransport(f"{scratch_dir}/restart-marker"))
+    U.run_attribution(tables, store, once, WorkedTransport())
+    calls = store.read_parts(U.run_table(U.RESPONSES, "r1"), U.RESPONSE_SCHEMA).collect()
+    assert sorted(r.attempt for r in calls) == [1, 1, 2]
+    assert len({r.batch_id for r in calls}) == 2
+
+
+def test_remote_run_without_a_scorer_fails(spark, tables):
+    with pytest.raises(ValueError, match="no scorer"):
+        U.run_attribution(tables, _store(spark, tables, "none"), U.RunSettings(mode="remote"))

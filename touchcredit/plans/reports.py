@@ -189,7 +189,7 @@ def report_csv_path(folder: str) -> str:
 def write_report_csv(report: DataFrame, path: str) -> str:
     """Write the report with CPO and ROAS as one CSV file with a header, sorted by date, channel.
 
-    Null KPIs are empty fields and text fields are quoted. The sorted data is
+    Null KPIs are empty fields; all fields are quoted, so any text survives. The sorted data is
     coalesced into one partition, which keeps the range order; the report has one
     row per channel and day, so one writer suffices.
     """
@@ -200,7 +200,7 @@ def write_report_csv(report: DataFrame, path: str) -> str:
         .coalesce(1)
         .write.mode("errorifexists")
         .option("header", True)
-        .option("quoteAll", False)
+        .option("quoteAll", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("emptyValue", "")
@@ -217,6 +217,7 @@ def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)

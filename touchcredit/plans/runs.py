@@ -12,7 +12,8 @@ The driver only sees counts.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import uuid
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from touchcredit.operators import credit as C
 from touchcredit.operators import journeys as J
 from touchcredit.operators import reporting as R
 from touchcredit.operators import responses as RS
-from touchcredit.operators.remote import RESPONSE_SCHEMA, EngagementTransport, Transport, score_batches
+from touchcredit.operators.remote import RESPONSE_SCHEMA, Transport, score_batches
 from touchcredit.plans.credit import upsert_into_store
 from touchcredit.plans.loads import ensure_tables, load_conversions_into, load_costs_into, load_sessions_into
 from touchcredit.plans.reports import report_csv_path, write_report_csv
@@ -70,6 +71,7 @@ class RunSettings:
     bucket_journeys: int = B.BUCKET_JOURNEYS
     redistribution: dict | None = field(default=None, hash=False)
     max_attempts: int = 3
+    run_id: str | None = None
     concurrency: int | None = None
     tolerance: float = C.SUM_TOLERANCE
 
@@ -101,41 +103,51 @@ def score_locally(rows: DataFrame) -> DataFrame:
     return J.drop_blank_conversions(credit).withColumnRenamed("conversion_id", "conv_id")
 
 
+def run_table(name: str, run_id: str) -> str:
+    """The table ``name`` of one remote run; other runs in the store keep their own."""
+    return f"{name}_{run_id}"
+
+
+def unanswered_requests(store: TableStore, run_id: str) -> DataFrame:
+    """The run's requests that have no answer yet, or whose latest answer failed."""
+    answers = RS.latest_attempts(store.read_parts(run_table(RESPONSES, run_id), RESPONSE_SCHEMA))
+    good = answers.where(F.col("outcome") == "ok").select("batch_id")
+    return store.read(run_table(REQUESTS, run_id)).join(good, "batch_id", "left_anti")
+
+
 def score_remotely(
     store: TableStore, rows: DataFrame, transport: Transport, settings: RunSettings
 ) -> DataFrame:
     """Batch, send and retry; return the credit rows of every batch's successful answer.
 
-    Batches and request bodies are written once, so retries and restarts send the
-    same bodies. Each attempt sends only batches whose latest answer failed and is
-    appended to the response table as soon as it completes. Raises
-    :class:`PendingBatchesError` before any credit is written if some batch still
-    has no successful answer after ``max_attempts``.
+    Batches and request bodies are written once per run id, so retries and restarts send
+    the same bodies. Each round sends only what has no good answer yet, counts its
+    attempts on from those stored, and is appended to the run's answers as soon as it
+    completes. Raises :class:`PendingBatchesError` before any credit is written if some
+    batch still has no successful answer after ``max_attempts`` rounds.
     """
-    payload = J.drop_blank_conversions(J.payload_from_stats(rows))
-    sizes = journey_sizes(rows.where((F.col("conv_id") != "")))
-    store.write(
-        BATCHES,
-        B.pack_batches(
-            sizes, settings.max_journeys_per_request, settings.max_sessions_per_request, settings.bucket_journeys
-        ),
-    )
-    store.write(REQUESTS, B.build_requests(payload, store.read(BATCHES), settings.redistribution))
-    requests = store.read(REQUESTS)
-    for attempt in range(1, settings.max_attempts + 1):
-        todo = requests
-        if attempt > 1:
-            pending = RS.pending_batches(store.read_parts(RESPONSES, RESPONSE_SCHEMA)).select("batch_id")
-            todo = requests.join(pending, "batch_id", "left_semi")
-            if todo.isEmpty():
-                break
-        store.append(RESPONSES, score_batches(todo, transport, attempt, settings.concurrency))
-    responses = store.read_parts(RESPONSES, RESPONSE_SCHEMA)
-    failed = RS.pending_batches(responses).select("batch_id").limit(20).collect()
-    if failed:
-        ids = ", ".join(r.batch_id for r in failed)
-        raise PendingBatchesError(f"batches without a successful answer: {ids}")
-    return RS.successful_credit(responses)
+    run_id = settings.run_id
+    batches, requests, answers = (run_table(name, run_id) for name in (BATCHES, REQUESTS, RESPONSES))
+    if not store.versions(requests):
+        payload = J.drop_blank_conversions(J.payload_from_stats(rows))
+        sizes = journey_sizes(rows.where((F.col("conv_id") != "")))
+        store.write(
+            batches,
+            B.pack_batches(
+                sizes, settings.max_journeys_per_request, settings.max_sessions_per_request, settings.bucket_journeys
+            ),
+        )
+        store.write(requests, B.build_requests(payload, store.read(batches), settings.redistribution))
+    last = store.read_parts(answers, RESPONSE_SCHEMA).agg(F.max("attempt")).head()[0] or 0
+    for attempt in range(last + 1, last + settings.max_attempts + 1):
+        todo = unanswered_requests(store, run_id)
+        if todo.isEmpty():
+            break
+        store.append(answers, score_batches(todo, transport, attempt, settings.concurrency))
+    pending = unanswered_requests(store, run_id).count()
+    if pending:
+        raise PendingBatchesError(pending)
+    return RS.successful_credit(store.read_parts(answers, RESPONSE_SCHEMA))
 
 
 def score_journeys(
@@ -144,22 +156,28 @@ def score_journeys(
     """Credit of a run's journeys from the chosen scorer.
 
     No journeys give no credit and no calls; ``local`` mode uses engagement
-    weights; otherwise batches go to ``transport`` (in-process engagement scoring
-    when none is given). Remote rows keep ``batch_id`` and ``position``, so the
+    weights; otherwise batches go to ``transport``, and without one the run fails
+    before anything is sent. Remote rows keep ``batch_id`` and ``position``, so the
     upsert can let the last answer win.
     """
+    if settings.mode != "local" and transport is None:
+        raise ValueError("no scorer is configured: a remote run needs a transport")
     if rows.isEmpty():
         return rows.sparkSession.createDataFrame([], "conv_id string, session_id string, ihc double")
     if settings.mode == "local":
         return score_locally(rows)
-    return score_remotely(store, rows, transport or EngagementTransport(), settings)
+    return score_remotely(store, rows, transport, settings)
 
 
 def run_attribution(
     t: AttributionTables, store: TableStore, settings: RunSettings = RunSettings(), transport: Transport | None = None
 ) -> RunResult:
-    """The whole run. The store's credit starts from its base or its latest version."""
+    """The whole run. The store's credit starts from its base or its latest version.
+
+    A remote run that stopped goes on when it is started again with its ``run_id``.
+    """
     spark = t.spark
+    settings = replace(settings, run_id=settings.run_id or uuid.uuid4().hex[:12])
     ensure_tables(store)
     sessions = load_sessions_into(store, t.raw(S.SESSION_SOURCES))
     conversions = load_conversions_into(store, t.raw(S.CONVERSIONS))
@@ -180,7 +198,7 @@ def run_attribution(
 
     payload = J.drop_blank_conversions(rows.withColumnRenamed("conv_id", "conversion_id"))
     counts = payload.agg(F.count_distinct("conversion_id").alias("j"), F.count(F.lit(1)).alias("p")).first()
-    remote_calls = store.read_parts(RESPONSES, RESPONSE_SCHEMA).count() if settings.mode != "local" else 0
+    remote_calls = store.read_parts(run_table(RESPONSES, settings.run_id), RESPONSE_SCHEMA).count() if settings.mode != "local" else 0
     summary = spark.createDataFrame(
         [(counts.j, counts.p, run_credit.count(), report.count(), remote_calls, violations.count())],
         SUMMARY_SCHEMA,
@@ -197,12 +215,8 @@ def run_attribution_local(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_attribution(AttributionTables(spark, tables_dir), _run_store(spark, tables_dir)).report
 
 
-def run_attribution_remote(spark: SparkSession, tables_dir: str, transport: Transport | None = None) -> DataFrame:
-    """Whole run through the batched scorer; returns the channel report with CPO and ROAS.
-
-    Without a transport the batches are answered in-process with engagement
-    weights, so the result equals the local run.
-    """
+def run_attribution_remote(spark: SparkSession, tables_dir: str, transport: Transport) -> DataFrame:
+    """Whole run through the batched scorer; returns the channel report with CPO and ROAS."""
     settings = RunSettings(mode="remote")
     return run_attribution(AttributionTables(spark, tables_dir), _run_store(spark, tables_dir), settings, transport).report
 
@@ -212,12 +226,12 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_attribution(AttributionTables(spark, tables_dir), _run_store(spark, tables_dir)).summary
 
 
-def scored_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Credit of every journey through the batched scorer, answered in-process."""
+def scored_journeys(spark: SparkSession, tables_dir: str, transport: Transport) -> DataFrame:
+    """Credit of every journey through the batched scorer."""
     t = AttributionTables(spark, tables_dir)
     store = _run_store(spark, tables_dir)
     store.write(JOURNEYS, journey_rows(t.sessions(), t.conversions(), RunSettings()))
-    credit = score_journeys(store, store.read(JOURNEYS), RunSettings(mode="remote"))
+    credit = score_journeys(store, store.read(JOURNEYS), RunSettings(mode="remote", run_id="all"), transport)
     return credit.select("conv_id", "session_id", "ihc")
 
 
@@ -244,12 +258,12 @@ def request_bodies(spark: SparkSession, tables_dir: str, redistribution: dict |
     return B.build_requests(J.payload_from_stats(rows), store.read(BATCHES), redistribution)
 
 
-def sent_batches(spark: SparkSession, tables_dir: str, transport: Transport | None = None) -> DataFrame:
+def sent_batches(spark: SparkSession, tables_dir: str, transport: Transport) -> DataFrame:
     """Send every request once and return the stored answers (status, body, error)."""
     store, rows = _stored_journeys(spark, tables_dir)
     store.write(BATCHES, B.pack_batches(journey_sizes(rows)))
     store.write(REQUESTS, B.build_requests(J.payload_from_stats(rows), store.read(BATCHES)))
-    store.append(RESPONSES, score_batches(store.read(REQUESTS), transport or EngagementTransport()))
+    store.append(RESPONSES, score_batches(store.read(REQUESTS), transport))
     return store.read_parts(RESPONSES, RESPONSE_SCHEMA)
 
 
@@ -280,6 +294,7 @@ def export_journeys_csv(
     (
         ordered.write.mode("errorifexists")
         .option("header", True)
+        .option("quoteAll", True)
         .option("escape", '"')
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
@@ -295,6 +310,7 @@ def read_journeys_csv(spark: SparkSession, path: str) -> DataFrame:
     return (
         spark.read.schema(JOURNEY_CSV_SCHEMA)
         .option("header", True)
+        .option("multiLine", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

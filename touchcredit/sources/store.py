@@ -2,8 +2,8 @@
 
 Parquet has no ``MERGE``, and overwriting a path that the same plan reads deletes
 the data being read. A :class:`TableStore` therefore writes every change as a new
-version folder ``<root>/<table>/v=<n>/``; readers take the newest version whose
-``_SUCCESS`` marker exists, so a failed write never becomes visible. One writer per
+version folder ``<root>/<table>/v=<n>-<unique>/``; readers take the newest version whose
+``_SUCCESS`` marker exists, so a failed write never becomes visible nor blocks the next. One writer per
 table is assumed. A table may also start from a *base* location (for example the
 landed input file), used until the first version is written.
 
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchcredit.sources import schemas as S
 
-_VERSION = re.compile(r"^v=(\d+)$")
+_VERSION = re.compile(r"^v=(\d+)(-\w+)?$")
 
 # Session setting naming the folder under which runs keep their tables.
 WAREHOUSE_SETTING = "spark.touchcredit.warehouse"
@@ -44,23 +44,26 @@ class TableStore:
 
     def versions(self, table: str) -> list[int]:
         """Committed version numbers of ``table``, ascending."""
+        return sorted(self._version_folders(table))
+
+    def _version_folders(self, table: str) -> dict[int, str]:
         folder = f"{self.root}/{table}"
         fs, p = self._fs_path(folder)
         if not fs.exists(p):
-            return []
-        found = []
+            return {}
+        found = {}
         for status in fs.listStatus(p):
             m = _VERSION.match(status.getPath().getName())
             if m and fs.exists(status.getPath().suffix("/_SUCCESS")):
-                found.append(int(m.group(1)))
-        return sorted(found)
+                found[int(m.group(1))] = status.getPath().toString()
+        return found
 
     # -- tables ----------------------------------------------------------
     def location(self, table: str) -> str | None:
         """Folder of the newest committed version, else the base location, else None."""
-        v = self.versions(table)
-        if v:
-            return f"{self.root}/{table}/v={v[-1]:06d}"
+        found = self._version_folders(table)
+        if found:
+            return found[max(found)]
         return self.base.get(table)
 
     def exists(self, table: str) -> bool:
@@ -83,7 +86,7 @@ class TableStore:
         The new version becomes visible only once the write has committed.
         """
         v = self.versions(table)
-        path = f"{self.root}/{table}/v={(v[-1] + 1 if v else 1):06d}"
+        path = f"{self.root}/{table}/v={(v[-1] + 1 if v else 1):06d}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(path)
         return path
 
@@ -93,7 +96,8 @@ class TableStore:
         Parts live beside versions as ``<root>/<table>/part=<n>/`` and are read
         together by :meth:`read_parts`.
         """
-        path = f"{self.root}/{table}/part={len(self._parts(table)) + 1:06d}"
+        parts = self._parts(table)
+        path = f"{self.root}/{table}/part={(_part_id(parts[-1]) if parts else 0) + 1:06d}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(path)
         return path
 
@@ -165,7 +169,10 @@ def warehouse_root(spark: SparkSession) -> str:
     configured = spark.conf.get(WAREHOUSE_SETTING, None)
     if configured:
         return configured.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/touchcredit"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if not spark.sparkContext.master.startswith("local") and re.fullmatch(r"(file:)?/.*/spark-warehouse", warehouse):
+        raise RuntimeError(f"set {WAREHOUSE_SETTING} or spark.sql.warehouse.dir to a folder shared by the cluster")
+    return f"{warehouse}/touchcredit"
 
 
 def new_run_store(spark: SparkSession, base: dict[str, str] | None = None) -> TableStore:
