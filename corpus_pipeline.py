@@ -25,8 +25,12 @@ def _whole(docs: DataFrame) -> Column:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    judged = judged_documents(docs.select(_whole(docs), "text", "lang", "source"))
-    return judged.where("kept").select("document.*")
+    same = F.xxhash64("text", "lang", "source")
+    judged = judged_documents(docs.select("doc_id", same.alias("same"), "text", "lang", "source"))
+    # Written before it is filtered: Spark would move the filter into the measures and compute them again for every word.
+    rejected = staged(judged.select("doc_id", "same", "kept"), "quality-verdicts").where("not kept").distinct()
+    rejected = rejected.select(F.col("doc_id").alias("_id"), F.col("same").alias("_same"))
+    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("_id")) & (same == F.col("_same")), "left_anti")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
