@@ -26,12 +26,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchcredit.llm.wordblocks import Words, chunked, mixed, text_buffer, words_of
+from touchcredit.llm.wordblocks import Words, chunked, text_buffer, words_of
 from touchcredit.operators.workers import ship_library
 
 MAX_DISTANCE = 0.2
 MIN_ITEM_WORDS = 4
 BLOCK_ITEMS = 20_000
+# Windows hashed at once; their arrays fit a core's cache.
+BLOCK_STARTS = 16_384
 WALKS = 3
 SAMPLES = 4
 SAMPLED_WORDS = 3
@@ -56,23 +58,31 @@ def _plan() -> tuple[np.ndarray, list[list[list[tuple[int, int]]]]]:
 _BITS, _FEEDS = _plan()
 
 
-def window_hashes(words: Words, starts: np.ndarray, sizes: set[int]) -> Iterator[tuple[int, np.ndarray]]:
-    """For each size in use, walk and sample: the size and the hash of the window at every start."""
-    steps = 2 * SIZES[max(sizes)]
-    gap = words.doc * steps
-    line = np.zeros(len(words.hash) + (int(words.doc[-1]) + 1) * steps + 1, np.uint64)
-    line[np.arange(len(words.hash)) + gap] = words.hash
-    for walk in range(WALKS):
-        at = starts + gap[starts]
-        hashes = {(size, k): np.full(len(starts), walk * SAMPLES + k + 1, np.uint64) for size in sizes for k in range(SAMPLES)}
-        for step in range(steps):
-            word = line[at]
-            for feed in _FEEDS[walk][step]:
-                if feed in hashes:
-                    hashes[feed] = (hashes[feed] ^ word) * np.uint64(0x9FB21C651E98DF25)
-            at += (word * _BITS[walk, step] >> np.uint64(63)).astype(np.int64)
-        for (size, _), value in hashes.items():
-            yield size, mixed(value)
+class Walks:
+    """The words of a chunk laid out for random walks: behind every text stands room for a whole walk."""
+
+    def __init__(self, words: Words, sizes: set[int]):
+        self.sizes = sizes
+        self.steps = 2 * SIZES[max(sizes)]
+        self.place = np.arange(len(words.hash)) + words.doc * self.steps
+        self.line = np.zeros(len(words.hash) + (int(words.doc[-1]) + 1) * self.steps + 1, np.uint64)
+        self.line[self.place] = words.hash
+
+    def hashes(self, starts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """For each size in use, walk and sample: the size and the hash of the window at every start."""
+        for walk in range(WALKS):
+            at = self.place[starts]
+            hashes = {(size, k): np.full(len(starts), walk * SAMPLES + k + 1, np.uint64) for size in self.sizes for k in range(SAMPLES)}
+            for step in range(self.steps):
+                word = self.line[at]
+                for feed in _FEEDS[walk][step]:
+                    if feed in hashes:
+                        hashes[feed] ^= word
+                        hashes[feed] *= np.uint64(0x9FB21C651E98DF25)
+                word *= _BITS[walk, step]
+                at -= word.view(np.int64) >> 63  # the highest bit: one word on, or none
+            for (size, _), value in hashes.items():
+                yield size, value
 
 
 def _searching(items: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -83,12 +93,13 @@ def _searching(items: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterato
     size = np.searchsorted(SIZES, n_words, "right") - 1
     sizes = set(size.tolist())
     tables = []
-    for k, hashes in window_hashes(words, np.searchsorted(words.doc, np.arange(len(items))), sizes):
+    for k, hashes in Walks(words, sizes).hashes(np.searchsorted(words.doc, np.arange(len(items)))):
         own = np.flatnonzero(size == k)
         own = own[np.argsort(hashes[own])]
-        seen = np.zeros(1 << 20, bool)
-        seen[(hashes[own] & np.uint64(0xFFFFF)).astype(np.int64)] = True
-        tables.append((hashes[own], own, seen))
+        bits = (64 * len(own)).bit_length() + 1
+        shift, seen = np.uint64(64 - bits), np.zeros(1 << bits, bool)
+        seen[(hashes[own] >> shift).view(np.int64)] = True
+        tables.append((hashes[own], own, shift, seen))
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunked(batches):
@@ -96,17 +107,21 @@ def _searching(items: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterato
             words = words_of(data, offsets)
             if not len(words.hash):
                 continue
-            found = []
-            for (keys, own, seen), (_, hashes) in zip(tables, window_hashes(words, np.arange(len(words.hash)), sizes)):
-                at = np.flatnonzero(seen[(hashes & np.uint64(0xFFFFF)).astype(np.int64)])
-                first, last = (np.searchsorted(keys, hashes[at], side) for side in ("left", "right"))
-                for k in np.flatnonzero(first < last):
-                    found += [(int(at[k]), int(item)) for item in own[first[k] : last[k]]]
+            walks = Walks(words, sizes)
+            found = set()
+            for block in range(0, len(words.hash), BLOCK_STARTS):
+                starts = np.arange(block, min(block + BLOCK_STARTS, len(words.hash)))
+                for (keys, own, shift, seen), (_, hashes) in zip(tables, walks.hashes(starts)):
+                    at = np.flatnonzero(seen[(hashes >> shift).view(np.int64)])
+                    first, last = (np.searchsorted(keys, hashes[at], side) for side in ("left", "right"))
+                    for k in np.flatnonzero(first < last):
+                        found.update((block + int(at[k]), int(item)) for item in own[first[k] : last[k]])
+            letters = np.concatenate([[0], np.cumsum(data & 0xC0 != 0x80)])
             rows = []
-            for word, item in sorted(set(found)):
+            for word, item in sorted(found):
                 doc, start = int(words.doc[word]), int(words.start[word])
                 window = data[start : min(start + int(length[item]), int(offsets[doc + 1]))].tobytes().decode("utf-8", "ignore")
-                rows.append((doc, item, len(data[offsets[doc] : start].tobytes().decode("utf-8")), window))
+                rows.append((doc, item, int(letters[start] - letters[offsets[doc]]), window))
             docs, item, start, window = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key").take(pa.array(docs, pa.int64())), pa.array(item, pa.int64()), pa.array(start, pa.int64()), pa.array(window, pa.string())],
