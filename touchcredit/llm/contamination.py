@@ -143,6 +143,7 @@ def benchmark_passages(
     kinds = (rows.schema["key"].dataType.simpleString(), items.schema["id"].dataType)
     blocks = -(-items.count() // BLOCK_ITEMS)
     plain = lambda c: F.lower(F.regexp_replace(c, r"\s+", " "))
+    allowed = F.floor(MAX_DISTANCE * F.length("passage")).cast("int")
     found = None
     for block in range(max(blocks, 1)):
         part = [(k, r["id"], r["text"]) for k, r in enumerate(items.where(F.pmod(F.xxhash64("text"), F.lit(max(blocks, 1))) == block).collect())]
@@ -151,8 +152,9 @@ def benchmark_passages(
             candidates = rows.mapInArrow(_searching([t for _, _, t in part]), f"key {kinds[0]}, item bigint, start bigint, window string")
         else:
             candidates = rows.select("key", F.lit(0).cast("long").alias("item"), F.lit(0).cast("long").alias("start"), F.lit("").alias("window")).limit(0)
-        near = candidates.join(F.broadcast(table), "item").select("key", "id", "start", "passage", F.levenshtein(plain("window"), plain("passage")).alias("distance"))
-        near = near.where(F.col("distance") <= MAX_DISTANCE * F.length("passage"))
+        near = candidates.join(F.broadcast(table), "item").select("key", "id", "start", plain("window").alias("window"), plain("passage").alias("passage"), allowed.alias("allowed"))
+        # Given a bound, the distance is cheaper to compute, and -1 beyond it.
+        near = near.select("key", "id", "start", F.expr("levenshtein(window, passage, allowed)").alias("distance")).where("distance >= 0")
         found = near if found is None else found.unionByName(near)
     best = found.groupBy("key", "id").agg(F.min(F.struct("distance", "start")).alias("best"))
     return best.select(F.col("key").alias(key), F.col("id").alias(item_key), "best.start", "best.distance")
