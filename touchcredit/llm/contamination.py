@@ -148,11 +148,12 @@ def benchmark_passages(
     for block in range(max(blocks, 1)):
         part = [(k, r["id"], r["text"]) for k, r in enumerate(items.where(F.pmod(F.xxhash64("text"), F.lit(max(blocks, 1))) == block).collect())]
         table = spark.createDataFrame(part, f"item bigint, id {kinds[1].simpleString()}, passage string")
+        table = table.select("item", "id", plain("passage").alias("passage"), allowed.alias("allowed"))
         if part:
             candidates = rows.mapInArrow(_searching([t for _, _, t in part]), f"key {kinds[0]}, item bigint, start bigint, window string")
         else:
             candidates = rows.select("key", F.lit(0).cast("long").alias("item"), F.lit(0).cast("long").alias("start"), F.lit("").alias("window")).limit(0)
-        near = candidates.join(F.broadcast(table), "item").select("key", "id", "start", plain("window").alias("window"), plain("passage").alias("passage"), allowed.alias("allowed"))
+        near = candidates.join(F.broadcast(table), "item").select("key", "id", "start", plain("window").alias("window"), "passage", "allowed")
         # Given a bound, the distance is cheaper to compute, and -1 beyond it.
         near = near.select("key", "id", "start", F.expr("levenshtein(window, passage, allowed)").alias("distance")).where("distance >= 0")
         found = near if found is None else found.unionByName(near)
