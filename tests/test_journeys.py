@@ -128,8 +128,7 @@ def test_hot_user_splitting_gives_the_same_rows(spark):
     conversions = [("c1", "hot", "2023-01-01", "00:01:30", 5.0), ("c2", "hot", "2023-01-02", "00:00:00", 7.0),
                    ("c3", "cold", "2023-01-02", "00:00:00", 1.0)]
     s, c = frame(spark, sessions, SESSION_DDL), frame(spark, conversions, CONVERSION_DDL)
-    split = J.SkewSettings(hot_user_sessions=10, sessions_per_split=7, max_splits=16, max_hot_users=5)
-    plain = J.SkewSettings(hot_user_sessions=10**9)
+    split, plain = J.SkewSettings(sessions_per_split=7), J.SkewSettings()
     split_credit = _credit(J.engagement_attribution(J.salted_journeys(s, c, split)))
     assert split_credit == pytest.approx(_credit(J.engagement_attribution(J.salted_journeys(s, c, plain))))
     assert sorted(J.journey_payload(J.salted_journeys(s, c, split)).collect()) == sorted(
@@ -140,6 +139,13 @@ def test_hot_user_splitting_gives_the_same_rows(spark):
         assert sum(v for (k, _), v in split_credit.items() if k == conv) == pytest.approx(1.0)
 
 
+def test_users_are_split_by_sessions_and_by_pairs(spark):
+    s = spark.createDataFrame([("visits",)] * 40 + [("buys",)] * 10 + [("idle",)] * 4, "user_id string")
+    c = spark.createDataFrame([("visits",)] + [("buys",)] * 30, "user_id string")
+    got = {r.user_id: r._n_split for r in J.hot_users(s, c, J.SkewSettings(sessions_per_split=20, pairs_per_split=50)).collect()}
+    assert got == {"visits": 2, "buys": 6}
+
+
 def test_group_journeys_lists_touchpoints_in_time_order(worked):
     s, c = worked
     rows = {r.conversion_id: r for r in J.group_journeys(J.salted_journeys(s, c)).collect()}
@@ -149,11 +155,8 @@ def test_group_journeys_lists_touchpoints_in_time_order(worked):
     assert [t.conversion for t in rows["c2"].touchpoints] == [0, 0, 0, 1]
 
 
-def test_large_caps_rank_without_a_single_task_window(worked, monkeypatch):
+def test_caps_keep_the_first_ranks(worked):
     s, c = worked
-    small = [(r.conv_id, r.rank) for r in J.earliest_conversions(c, 2).orderBy("rank").collect()]
-    monkeypatch.setattr(J, "BROADCAST_ROW_BOUND", 0)
-    large = [(r.conv_id, r.rank) for r in J.earliest_conversions(c, 2).orderBy("rank").collect()]
-    assert small == large == [("c3", 1), ("c1", 2)]
+    assert [(r.conv_id, r.rank) for r in J.earliest_conversions(c, 2).orderBy("rank").collect()] == [("c3", 1), ("c1", 2)]
     rows = J.first_journeys(J.salted_journeys(s, c), 1).collect()
     assert {(r.conv_id, r.journey_rank) for r in rows} == {("c1", 1)}

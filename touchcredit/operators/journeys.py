@@ -10,10 +10,10 @@ Scale design
 The journey join is an equi-join on ``user_id`` with a range residual. One user id
 (for example a shared placeholder for visitors without consent) may own a large
 share of all sessions, so hot users are *salted*: their sessions are spread over
-``n_split`` splits by a hash of the session id and their (few) conversions are
+``n_split`` splits by a hash of the session id and their conversions are
 replicated once per split. The join key is ``(user_id, _split)``, so no join task
-receives a whole hot user. The hot-user table is bounded by ``max_hot_users`` rows
-before it is broadcast.
+receives a whole hot user. The number of splits follows the user's sessions and
+pairs without an upper limit.
 
 Per-journey figures (length, total weight, last touch) are computed by a grouped
 aggregate that runs partially before its shuffle, and are attached back to journey
@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.functions.expressions import engagement_weight, instant_seconds, instant_text, touch_order_key
@@ -52,23 +52,17 @@ PAYLOAD_COLUMNS = [
     "impression_interaction",
 ]
 
-# Largest row count of a table that may be broadcast when its size is bounded by a limit.
-BROADCAST_ROW_BOUND = 100_000
-
 
 @dataclass(frozen=True)
 class SkewSettings:
-    """When and how far to split a user with very many sessions.
+    """How much of one user a join task may get.
 
-    A user with at least ``hot_user_sessions`` current sessions is split into
-    ``ceil(sessions / sessions_per_split)`` parts, at most ``max_splits``. At most
-    ``max_hot_users`` users are split, which bounds the broadcast table.
+    A user is split when their sessions or their pairs of session and conversion
+    exceed what one split should hold.
     """
 
-    hot_user_sessions: int = 20_000
-    sessions_per_split: int = 5_000
-    max_splits: int = 4096
-    max_hot_users: int = 10_000
+    sessions_per_split: int = 20_000
+    pairs_per_split: int = 5_000_000
 
 
 DEFAULT_SKEW = SkewSettings()
@@ -91,18 +85,12 @@ def earliest_conversions(conversions: DataFrame, n: int | None) -> DataFrame:
     """The ``n`` earliest conversions with their ``rank``; none or ``n <= 0`` keeps all.
 
     Conversions without a valid instant come first, then by instant, ties by
-    ``conv_id``. The cap is a top-k: each partition keeps its best ``n`` before one
-    merge, so only ``n`` rows per partition move.
+    ``conv_id``. Ranks come from a distributed sort, whatever ``n``.
     """
     order = [F.col("_c_sec").asc_nulls_first(), F.col("conv_id").asc()]
     ranked = conversions.withColumn("_c_sec", instant_seconds("conv_date", "conv_time"))
-    if n is not None and n > 0:
-        top = ranked.orderBy(*order).limit(n)
-        if n > BROADCAST_ROW_BOUND:
-            return with_row_number(top, order, "rank").drop("_c_sec")
-        return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long")).drop("_c_sec")
-    # Without a cap every conversion is kept; ranks come from a distributed sort.
-    return with_row_number(ranked, order, "rank").drop("_c_sec")
+    ranked = with_row_number(ranked, order, "rank").drop("_c_sec")
+    return ranked.where(F.col("rank") <= n) if n is not None and n > 0 else ranked
 
 
 def _valid_sessions(sessions: DataFrame) -> DataFrame:
@@ -117,20 +105,14 @@ def _valid_conversions(conversions: DataFrame) -> DataFrame:
     )
 
 
-def hot_users(valid_sessions: DataFrame, skew: SkewSettings = DEFAULT_SKEW) -> DataFrame:
-    """Users to split, with their split count; at most ``skew.max_hot_users`` rows."""
-    counts = valid_sessions.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        counts.where(F.col("_n") >= F.lit(skew.hot_user_sessions))
-        .orderBy(F.desc("_n"), F.asc("user_id"))
-        .limit(skew.max_hot_users)
-        .select(
-            "user_id",
-            F.least(F.lit(skew.max_splits), F.ceil(F.col("_n") / F.lit(skew.sessions_per_split)))
-            .cast("int")
-            .alias("_n_split"),
-        )
-    )
+def hot_users(valid_sessions: DataFrame, valid_conversions: DataFrame, skew: SkewSettings = DEFAULT_SKEW) -> DataFrame:
+    """Users to split, with their split count."""
+    sessions = valid_sessions.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+    conversions = valid_conversions.groupBy("user_id").agg(F.count(F.lit(1)).alias("_m"))
+    by_sessions = F.ceil(F.col("_n") / F.lit(skew.sessions_per_split))
+    by_pairs = F.least(F.col("_n"), F.ceil(F.col("_n") * F.coalesce("_m", F.lit(0)) / F.lit(skew.pairs_per_split)))
+    counts = sessions.join(conversions, "user_id", "left")
+    return counts.select("user_id", F.greatest(by_sessions, by_pairs).cast("int").alias("_n_split")).where("_n_split > 1")
 
 
 def salted_journeys(
@@ -144,7 +126,7 @@ def salted_journeys(
     """
     s = _valid_sessions(sessions).select("user_id", *SESSION_COLUMNS, "_s_sec")
     c = _valid_conversions(conversions).select(*CONVERSION_COLUMNS, "_c_sec")
-    hot = F.broadcast(hot_users(s, skew))
+    hot = hot_users(s, c, skew)
 
     s = (
         s.join(hot, "user_id", "left")
@@ -285,21 +267,9 @@ def first_journeys(journeys: DataFrame, n: int | None) -> DataFrame:
 
     Takes salted journey rows. None or ``n <= 0`` keeps all journeys.
     """
-    ids = journeys.select("conv_id").distinct()
-    if n is not None and n > 0:
-        top = ids.orderBy("conv_id").limit(n)
-        if n <= BROADCAST_ROW_BOUND:
-            ranked = top.withColumn("journey_rank", F.row_number().over(Window.orderBy("conv_id")).cast("int"))
-            side = F.broadcast(ranked)
-        else:
-            side = with_row_number(top, [F.col("conv_id").asc()], "journey_rank").withColumn(
-                "journey_rank", F.col("journey_rank").cast("int")
-            )
-    else:
-        side = with_row_number(ids, [F.col("conv_id").asc()], "journey_rank").withColumn(
-            "journey_rank", F.col("journey_rank").cast("int")
-        )
-    return journeys.join(side, "conv_id", "inner")
+    ids = with_row_number(journeys.select("conv_id").distinct(), [F.col("conv_id").asc()], "journey_rank")
+    ids = ids.withColumn("journey_rank", F.col("journey_rank").cast("int"))
+    return journeys.join(ids.where(F.col("journey_rank") <= n) if n is not None and n > 0 else ids, "conv_id")
 
 
 def group_journeys(journeys: DataFrame) -> DataFrame:
