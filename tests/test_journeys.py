@@ -2,6 +2,7 @@ import pytest
 from helpers import CONVERSION_DDL, SESSION_DDL, WORKED_CONVERSIONS, WORKED_SESSIONS, frame
 
 from touchcredit.operators import journeys as J
+from touchcredit.operators.credit import stale_credit_pairs
 
 
 def _credit(df):
@@ -91,7 +92,7 @@ def test_first_journeys_keeps_whole_journeys_in_id_order(spark):
         [("c1", "u1", "2023-09-01", "12:00:00", 10.0), ("c2", "u2", "2023-09-01", "12:00:00", 12.0)],
         CONVERSION_DDL,
     )
-    rows = J.first_journeys(J.salted_journeys(s, c), 1).collect()
+    rows = J.first_journeys(s, c, 1).collect()
     assert {(r.conv_id, r.session_id) for r in rows} == {("c1", "s1"), ("c1", "s2")}
 
 
@@ -155,8 +156,25 @@ def test_group_journeys_lists_touchpoints_in_time_order(worked):
     assert [t.conversion for t in rows["c2"].touchpoints] == [0, 0, 0, 1]
 
 
+def test_only_conversions_after_a_session_have_a_journey(spark):
+    s = frame(spark, [("s1", "u", "2023-01-01", "10:00:00", "X", 0, 0, 0), ("s2", "w", "2023-01-01", "25:00:00", "X", 0, 0, 0)], SESSION_DDL)
+    c = [("same", "u", "2023-01-01", "10:00:00", 1.0), ("later", "u", "2023-01-01", "10:00:01", 1.0), ("odd", "u", "2023-01-02", "", 1.0),
+         ("unseen", "v", "2023-01-02", "00:00:00", 1.0), ("untimed", "w", "2023-01-02", "00:00:00", 1.0), ("nobody", None, "2023-01-02", "00:00:00", 1.0)]
+    got = J.conversions_with_journey(s, frame(spark, c, CONVERSION_DDL)).collect()
+    assert [r.conv_id for r in got] == ["later"]
+
+
+def test_stale_pairs_differ_in_user_or_time(spark):
+    s = frame(spark, [("s1", "u", "2023-01-01", "10:00:00", "X", 0, 0, 0), ("s2", "u", "2023-01-03", "10:00:00", "X", 0, 0, 0),
+                      ("s3", "w", "2023-01-01", "10:00:00", "X", 0, 0, 0)], SESSION_DDL)
+    c = frame(spark, [("c", "u", "2023-01-02", "00:00:00", 1.0)], CONVERSION_DDL)
+    credit = [("c", "s1", 0.4), ("c", "s2", 0.3), ("c", "s3", 0.2), ("c", "gone", 0.05), ("gone", "s1", 0.05)]
+    got = stale_credit_pairs(spark.createDataFrame(credit, "conv_id string, session_id string, ihc double"), s, c)
+    assert {r.session_id for r in got.collect()} == {"s2", "s3"}
+
+
 def test_caps_keep_the_first_ranks(worked):
     s, c = worked
     assert [(r.conv_id, r.rank) for r in J.earliest_conversions(c, 2).orderBy("rank").collect()] == [("c3", 1), ("c1", 2)]
-    rows = J.first_journeys(J.salted_journeys(s, c), 1).collect()
+    rows = J.first_journeys(s, c, 1).collect()
     assert {(r.conv_id, r.journey_rank) for r in rows} == {("c1", 1)}

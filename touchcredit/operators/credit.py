@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchcredit.functions.expressions import instant_seconds
+
 CREDIT_KEY = ["conv_id", "session_id"]
 SUM_TOLERANCE = 1e-3
 
@@ -57,7 +59,7 @@ def validate_credit_sums(credit: DataFrame, tolerance: float = SUM_TOLERANCE) ->
     """Conversions whose credit does not sum to 1 within ``tolerance``; NaN counts as a miss.
 
     Duplicates are summed, not removed. Conversions absent from ``credit`` are not
-    listed (see :func:`missing_credit_conversions`).
+    listed.
     """
     return (
         credit.groupBy("conv_id")
@@ -75,23 +77,15 @@ def audit_stored_credit(credit: DataFrame, tolerance: float = SUM_TOLERANCE) ->
     )
 
 
-def missing_credit_conversions(conversions: DataFrame, stats: DataFrame, credit: DataFrame) -> DataFrame:
-    """Conversions with a journey but no stored credit row at all.
+def stale_credit_pairs(credit: DataFrame, sessions: DataFrame, conversions: DataFrame) -> DataFrame:
+    """Stored pairs of a current conversion and current session that is not in its journey.
 
-    ``stats`` has one row per conversion with a journey (``conv_id, n_sessions``).
+    A session belongs to the journey when user and time fit, so each pair is tested alone.
     """
-    with_journey = conversions.select("conv_id", "conv_date", "revenue").join(
-        stats.select("conv_id", F.col("n_sessions").cast("long").alias("journey_sessions")), "conv_id", "inner"
-    )
-    return with_journey.join(credit.select("conv_id"), "conv_id", "left_anti")
-
-
-def stale_credit_pairs(credit: DataFrame, sessions: DataFrame, conversions: DataFrame, journeys: DataFrame) -> DataFrame:
-    """Stored pairs of a current conversion and current session that is not in its journey."""
-    known = credit.join(sessions.select("session_id"), "session_id", "left_semi").join(
-        conversions.select("conv_id"), "conv_id", "left_semi"
-    )
-    return known.join(journeys.select(*CREDIT_KEY), CREDIT_KEY, "left_anti").select(*CREDIT_KEY, "ihc")
+    s = sessions.select("session_id", F.col("user_id").alias("_s_user"), instant_seconds("event_date", "event_time").alias("_s_sec"))
+    c = conversions.select("conv_id", F.col("user_id").alias("_c_user"), instant_seconds("conv_date", "conv_time").alias("_c_sec"))
+    fits = F.coalesce((F.col("_s_user") == F.col("_c_user")) & (F.col("_s_sec") < F.col("_c_sec")), F.lit(False))
+    return credit.join(s, "session_id").join(c, "conv_id").where(~fits).select(*CREDIT_KEY, "ihc")
 
 
 def orphan_credit_rows(credit: DataFrame, sessions: DataFrame, conversions: DataFrame) -> DataFrame:

@@ -157,6 +157,12 @@ def salted_journeys(
     )
 
 
+def conversions_with_journey(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
+    """The conversions that have a journey: their user's earliest session came before them."""
+    first = _valid_sessions(sessions).groupBy("user_id").agg(F.min("_s_sec").alias("_first"))
+    return _valid_conversions(conversions).join(first, "user_id").where("_first < _c_sec").select(conversions.columns)
+
+
 def journey_join(sessions: DataFrame, conversions: DataFrame, skew: SkewSettings = DEFAULT_SKEW) -> DataFrame:
     """The raw journey rows: the five conversion columns, then seven session columns."""
     return salted_journeys(sessions, conversions, skew).select(*JOURNEY_COLUMNS)
@@ -262,14 +268,18 @@ def drop_blank_conversions(payload: DataFrame) -> DataFrame:
     return payload.where(F.col("conversion_id").isNotNull() & (F.col("conversion_id") != F.lit("")))
 
 
-def first_journeys(journeys: DataFrame, n: int | None) -> DataFrame:
+def first_journeys(sessions: DataFrame, conversions: DataFrame, n: int | None) -> DataFrame:
     """Rows of the first ``n`` whole journeys in ``conv_id`` order, with ``journey_rank``.
 
-    Takes salted journey rows. None or ``n <= 0`` keeps all journeys.
+    Ranks conversions first, so only the chosen journeys are built. None or ``n <= 0``
+    keeps all journeys.
     """
-    ids = with_row_number(journeys.select("conv_id").distinct(), [F.col("conv_id").asc()], "journey_rank")
+    ids = conversions_with_journey(sessions, conversions).select("conv_id")
+    ids = with_row_number(ids, [F.col("conv_id").asc()], "journey_rank")
     ids = ids.withColumn("journey_rank", F.col("journey_rank").cast("int"))
-    return journeys.join(ids.where(F.col("journey_rank") <= n) if n is not None and n > 0 else ids, "conv_id")
+    if n is not None and n > 0:
+        ids = ids.where(F.col("journey_rank") <= n)
+    return salted_journeys(sessions, conversions.join(ids, "conv_id", "left_semi")).join(ids, "conv_id")
 
 
 def group_journeys(journeys: DataFrame) -> DataFrame:

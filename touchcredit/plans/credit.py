@@ -84,9 +84,12 @@ GROUP BY conv_id HAVING isnan(sum(ihc)) OR abs(sum(ihc) - 1.0) > 1e-3"""
 def missing_credit_conversions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conversions with a journey but no stored credit at all."""
     t = AttributionTables(spark, tables_dir)
-    conv = t.conversions()
+    # Only conversions without credit get their journeys built.
+    conv = t.conversions().join(t.credit().select("conv_id"), "conv_id", "left_anti")
     stats = J.journey_stats(J.salted_journeys(t.sessions(), conv))
-    return C.missing_credit_conversions(conv, stats, t.credit())
+    return conv.join(stats, "conv_id").select(
+        "conv_id", "conv_date", "revenue", F.col("n_sessions").cast("long").alias("journey_sessions")
+    )
 
 
 MISSING_CREDIT_CONVERSIONS_SQL = with_ctes(*JOURNEY_CTES) + """
@@ -98,8 +101,7 @@ WHERE NOT EXISTS (SELECT 1 FROM attribution_customer_journey a WHERE a.conv_id =
 def stale_credit_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored pairs of a current conversion and session that is not in its journey."""
     t = AttributionTables(spark, tables_dir)
-    sessions, conv = t.sessions(), t.conversions()
-    return C.stale_credit_pairs(t.credit(), sessions, conv, J.salted_journeys(sessions, conv))
+    return C.stale_credit_pairs(t.credit(), t.sessions(), t.conversions())
 
 
 STALE_CREDIT_PAIRS_SQL = with_ctes(*JOURNEY_CTES) + """
@@ -131,7 +133,7 @@ def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per conversion date: booked revenue, revenue of conversions with journeys, credited revenue."""
     t = AttributionTables(spark, tables_dir)
     sessions, conv = t.sessions(), t.conversions()
-    stats = J.journey_stats(J.salted_journeys(sessions, conv)).select("conv_id", F.lit(True).alias("_has_journey"))
+    stats = J.conversions_with_journey(sessions, conv).select("conv_id", F.lit(True).alias("_has_journey"))
     credited = (
         t.credit()
         .join(sessions.select("session_id"), "session_id", "left_semi")

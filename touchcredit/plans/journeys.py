@@ -152,7 +152,8 @@ SELECT conv_id, session_id, CAST(conversion AS INTEGER) AS conversion FROM flagg
 
 def first_journeys(spark: SparkSession, tables_dir: str, n: int | None = FIRST_JOURNEYS_N) -> DataFrame:
     """Rows of the first N whole journeys in conv_id order, with their journey rank."""
-    rows = J.first_journeys(_salted(AttributionTables(spark, tables_dir)), n)
+    t = AttributionTables(spark, tables_dir)
+    rows = J.first_journeys(t.sessions(), t.conversions(), n)
     return rows.select("conv_id", "session_id", "journey_rank")
 
 
@@ -250,10 +251,10 @@ def journey_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def distinct_journeys_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate count of distinct conversions with a journey, per conversion date.
 
-    HyperLogLog++ with 1% relative standard deviation, aggregated partially before
-    the shuffle, so a day with a very long journey costs no more than any other.
+    HyperLogLog++ with 1% relative standard deviation.
     """
-    rows = _salted(AttributionTables(spark, tables_dir))
+    t = AttributionTables(spark, tables_dir)
+    rows = J.conversions_with_journey(t.sessions(), t.conversions())
     return rows.groupBy("conv_date").agg(F.approx_count_distinct("conv_id", 0.01).cast("double").alias("journeys"))
 
 
@@ -284,7 +285,7 @@ def unattributed_conversions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current conversions without a journey and why: invalid_instant or no_prior_session."""
     t = AttributionTables(spark, tables_dir)
     conv = t.conversions()
-    with_journey = J.journey_stats(J.salted_journeys(t.sessions(), conv)).select("conv_id")
+    with_journey = J.conversions_with_journey(t.sessions(), conv).select("conv_id")
     reason = F.when(instant_seconds("conv_date", "conv_time").isNull(), F.lit("invalid_instant")).otherwise(
         F.lit("no_prior_session")
     )
