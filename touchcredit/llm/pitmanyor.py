@@ -1,23 +1,21 @@
 """Text likelihoods under a hierarchical Pitman-Yor language model.
 
-Each context is a restaurant: the words that follow it are customers, seated at tables by the
-Chinese restaurant process. Every table sends one customer to the parent that all contexts
-share, whose own tables draw from an even spread over the vocabulary. So a context predicts
-from its own counts as far as they go, and from its parent beyond.
-
-The words that make up at least ``CONTEXT_SHARE`` of the corpus have restaurants of their own;
-all other words share one as contexts. That bounds the contexts by 1 / ``CONTEXT_SHARE``, while
-the dishes, all words in all contexts, grow with the corpus and stay distributed.
+Each word is a context with a restaurant of its own: the words that follow it are customers,
+seated at tables by the Chinese restaurant process. Every table sends one customer to the
+parent that all contexts share, whose own tables draw from an even spread over the vocabulary.
+So a context predicts from its own counts as far as they go, and from its parent beyond.
 
 Gibbs sampling draws the number of tables of each word in each context given the rest: the
-totals of the restaurants and the parent's distribution of the sweep before. Words are then
+totals of the restaurants and the parent's distribution of the sweep before. Draws are then
 independent of each other, so one pass over the data, in any number of tasks, makes a sweep.
-Draws are seeded by sweep and word group, so a task that runs again seats alike.
-Probabilities are averaged over the sweeps after the first ``BURN_IN``.
+They are seeded by sweep and block, so a task that runs again seats alike. Probabilities are
+averaged over the sweeps after the first ``BURN_IN``.
 
-How the work is spread: texts are cut into postings (word, context, document), gathered in
-groups of rarer words. The frequent words, which would fill a task each, are counted and
-scored where the texts are, from a table as small as the contexts squared.
+How the work is spread: the vocabulary is cut into slices, and the word pairs into blocks, one
+per slice of words and slice of contexts. So neither a frequent word nor a frequent context
+fills a task. A block holds its pairs' counts and the documents they stand in; the totals of
+restaurants and dishes are kept per slice and joined to the blocks in each sweep. There are
+more slices the more tokens there are, which keeps the blocks about as large.
 
 Words are lower-cased runs without white space; each text ends with one more token. Null text
 is an empty text. Nothing learned leaves every token at the even spread. Rows with equal ids
@@ -27,7 +25,7 @@ and texts share their result.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -35,29 +33,33 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchcredit.llm.staging import staged
-from touchcredit.llm.wordblocks import chunked, found_at, mixed, run_bounds, summed, text_buffer, words_of
+from touchcredit.llm.wordblocks import chunked, found_at, summed, text_buffer, words_of
 from touchcredit.operators.workers import ship_library
 
-CONTEXT_SHARE = 1e-3
 DISCOUNT = 0.8
 STRENGTH = 10.0
 SWEEPS = 3
 BURN_IN = 1
-WORD_GROUPS = 512
+LEAST_SLICES = 16
+BLOCK_TOKENS = 500_000
+# Up to so many words, the slices are sent to all tasks; beyond, they are joined by a shuffle.
+SENT_WORDS = 8_000_000
 END = np.uint64(1)
 
+_BLOCK = "block bigint, word_slice bigint, context_slice bigint, names binary, befores binary, words binary, contexts binary, counts binary, sizes binary, docs binary, times binary"
+_SLICE = "slice bigint, names binary, counts binary, seats array<binary>, parent_customers double, parent_tables double"
+
 
 @dataclass(frozen=True)
-class Sweep:
-    """Restaurant totals of one sweep: customers and tables per context, then of the parent."""
+class Parent:
+    """Customers and tables of the restaurant that all contexts share."""
 
-    customers: np.ndarray
-    tables: np.ndarray
-    parent_customers: float
-    parent_tables: float
-    # The parent's probability of each frequent word, and each context's.
-    shared: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    frequent: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))
+    customers: float
+    tables: float
+
+    def chance(self, own: np.ndarray, even: float) -> np.ndarray:
+        """Probability of words with so many customers ``own``, less the discount of their tables."""
+        return (own + (STRENGTH + DISCOUNT * self.tables) * even) / (STRENGTH + self.customers)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -72,67 +74,78 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word occurs in training texts; 0 for words of other texts only."""
     for batch in chunked(batches):
-        _, word, _ = _tokens(batch.column("text"))
-        (word,), n = summed([word])
+        doc, word, _ = _tokens(batch.column("text"))
+        learn = ~batch.column("held_out").to_numpy(zero_copy_only=False)[doc]
+        (word,), n = summed([word], learn.astype(np.int64))
         yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
 
 
-def _frequent_pairs(frequent: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Counts of contexts (0 for all others), and of frequent words in them (-1: the context's total)."""
+def _slice_of(word: np.ndarray, slices: int) -> np.ndarray:
+    return (word >> np.uint64(32)).astype(np.int64) % slices
 
-    def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunked(batches):
-            _, word, before = _tokens(batch.column("text"))
-            context, word = found_at(frequent, before) + 1, found_at(frequent, word)
-            (context, word), n = summed([np.concatenate([context, context[word >= 0]]), np.concatenate([np.full(len(word), -1), word[word >= 0]])])
-            yield pa.RecordBatch.from_arrays([pa.array(context), pa.array(word), pa.array(n)], ["context", "word", "n"])
 
-    return paired
+def _opened(rows: pa.Table) -> pa.Table:
+    """One slice of the vocabulary, with a guess of its tables."""
+    word, n = rows["word"].to_numpy().view(np.uint64), rows["n"].to_numpy()
+    order = np.argsort(word)
+    n = n[order].astype("<f4")
+    seats = np.stack([0.2 * n, n]).astype("<f4")
+    row = {"slice": rows["slice"][0].as_py(), "names": word[order].tobytes(), "counts": n.tobytes(), "seats": [seats.tobytes()]}
+    return pa.Table.from_pylist([row | {"parent_customers": 0.0, "parent_tables": 0.0}], _SLICE_ARROW)
 
 
-def _posted(frequent: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Postings of the rarer words, by word group."""
+_SLICE_ARROW = pa.schema(
+    [("slice", pa.int64()), ("names", pa.binary()), ("counts", pa.binary()), ("seats", pa.list_(pa.binary())), ("parent_customers", pa.float64()), ("parent_tables", pa.float64())]
+)
+
+
+def _posted(slices: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Word, context, document and number of times of all word pairs, by block."""
 
     def posted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunked(batches):
             doc, word, before = _tokens(batch.column("text"))
-            rare = found_at(frequent, word) < 0
-            doc, word, context = doc[rare], word[rare], found_at(frequent, before[rare]) + 1
+            held_out = batch.column("held_out").to_numpy(zero_copy_only=False)[doc]
+            block = (_slice_of(word, slices) * slices + _slice_of(before, slices)) * 2 + held_out
+            (block, word, before, doc), times = summed([block, word, before, doc])
             keys = batch.column("row").to_numpy(zero_copy_only=False)[doc]
-            learn = ~batch.column("held_out").to_numpy(zero_copy_only=False)[doc]
-            group = (word >> np.uint64(32)).astype(np.int64) % WORD_GROUPS
-            order = np.argsort(group, kind="stable")
-            bounds = run_bounds(group[order], WORD_GROUPS)
-            packed = [x[order] for x in (word, keys, (context * 2 + learn).astype("<u4"))]
-            used = np.flatnonzero(np.diff(bounds))
-            columns = [pa.array([x[bounds[g] : bounds[g + 1]].tobytes() for g in used], pa.binary()) for x in packed]
-            yield pa.RecordBatch.from_arrays([pa.array(used), *columns], ["word_group", "words", "docs", "contexts"])
+            first = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
+            bounds = np.append(first, len(block))
+            packed = [[x[a:b].tobytes() for a, b in zip(bounds, bounds[1:])] for x in (word, before, keys, times.astype("<u4"))]
+            columns = [pa.array(block[first] >> 1), pa.array(block[first] % 2 == 0), *[pa.array(x, pa.binary()) for x in packed]]
+            yield pa.RecordBatch.from_arrays(columns, ["block", "learn", "words", "contexts", "docs", "times"])
 
     return posted
 
 
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per word group from all its parts, with the distinct words and their training counts by context."""
-    held: dict[int, list] = {}
-    for batch in batches:
-        for row in batch.to_pylist():
-            held.setdefault(row["word_group"], []).append((row["words"], row["docs"], row["contexts"]))
-    for group in sorted(held):
-        words, docs, contexts = (b"".join(part) for part in zip(*held.pop(group)))
-        word, doc, context = np.frombuffer(words, np.uint64), np.frombuffer(docs, np.int64), np.frombuffer(contexts, "<u4")
-        learn, context = (context & 1).astype(np.int64), context >> 1
-        order = np.lexsort([context, word])
-        word, doc, context, learn = word[order], doc[order], context[order], learn[order]
-        new_word = np.append(True, word[1:] != word[:-1])
-        first = np.flatnonzero(new_word | np.append(True, context[1:] != context[:-1]))
-        entry_word = (np.cumsum(new_word) - 1)[first]
-        sizes = np.diff(np.append(first, len(word)))
-        columns = [entry_word.astype("<u4"), context[first].astype("<u2"), np.add.reduceat(learn, first).astype("<u4"), sizes.astype("<u4"), doc]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([group]), *[pa.array([x.tobytes()], pa.binary()) for x in columns]],
-            ["word_group", "words", "contexts", "counts", "sizes", "docs"],
-        )
+def _gathered(slices: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """One row per block from all its parts: its words and contexts, and the training count and documents of each pair."""
+
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, list] = {}
+        for batch in batches:
+            for row in batch.to_pylist():
+                held.setdefault(row["block"], []).append([row[c] for c in ("words", "contexts", "docs", "times", "learn")])
+        for block in sorted(held):
+            *parts, learn = zip(*held.pop(block))
+            learn = np.repeat(learn, [len(x) // 4 for x in parts[3]])
+            word, context, doc, times = (np.frombuffer(b"".join(x), kind) for x, kind in zip(parts, (np.uint64, np.uint64, np.int64, "<u4")))
+            names, word = np.unique(word, return_inverse=True)
+            befores, context = np.unique(context, return_inverse=True)
+            order = np.lexsort([doc, context, word])
+            word, context, doc, times, learn = (x[order] for x in (word, context, doc, times, learn))
+            first = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (context[1:] != context[:-1])))
+            counts = np.add.reduceat(times * learn.astype(np.int64), first)
+            sizes = np.diff(np.append(first, len(word)))
+            columns = [names, befores, *[x.astype("<u4") for x in (word[first], context[first], counts, sizes)], doc, times]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([block]), pa.array([block // slices]), pa.array([block % slices]), *[pa.array([x.tobytes()], pa.binary()) for x in columns]],
+                ["block", "word_slice", "context_slice", "names", "befores", "words", "contexts", "counts", "sizes", "docs", "times"],
+            )
+
+    return gathered
 
 
 def drawn_tables(count: np.ndarray, chance: np.ndarray, strength: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -153,92 +166,97 @@ def drawn_tables(count: np.ndarray, chance: np.ndarray, strength: np.ndarray, ra
     return tables
 
 
-def _seated(word: np.ndarray, context: np.ndarray, count: np.ndarray, shared: np.ndarray, even: float, state: Sweep, random: np.random.Generator):
-    """One Gibbs draw for a group of words: tables per entry, and customers and tables of each word in the parent."""
-    tables = drawn_tables(count, shared[word], (STRENGTH + DISCOUNT * state.tables)[context], random)
-    above = np.bincount(word, tables, len(shared))
-    return tables, above, drawn_tables(above, np.full(len(above), even), np.full(len(above), STRENGTH + DISCOUNT * state.parent_tables), random)
+class Block:
+    """The word pairs of a block, with what its two slices know of their words and contexts."""
 
+    def __init__(self, row: dict):
+        self.number = row["block"]
+        self.word, self.context, self.count = (np.frombuffer(row[c], "<u4").astype(np.int64) for c in ("words", "contexts", "counts"))
+        self.word_at = found_at(np.frombuffer(row["word_names"], np.uint64), np.frombuffer(row["names"], np.uint64))
+        self.context_at = found_at(np.frombuffer(row["context_names"], np.uint64), np.frombuffer(row["befores"], np.uint64))
+        self.total = np.frombuffer(row["word_counts"], "<f4")[self.word_at].astype(float)
+        self.customers = np.frombuffer(row["context_counts"], "<f4")[self.context_at].astype(float)
+        self._own = [np.frombuffer(x, "<f4").reshape(2, -1)[1, self.word_at].astype(float) for x in row["word_seats"]]
+        self._tables = [np.frombuffer(x, "<f4").reshape(2, -1)[0, self.context_at].astype(float) for x in row["context_seats"]]
 
-def _parent(above: np.ndarray, tables: np.ndarray, even: float, state: Sweep) -> np.ndarray:
-    weight = STRENGTH + DISCOUNT * state.parent_tables
-    return (above - DISCOUNT * tables + weight * even) / (STRENGTH + state.parent_customers)
+    def _lower(self, k: int, parent: Parent, even: float) -> tuple[np.ndarray, np.ndarray]:
+        """Of each pair in state ``k``: the parent's probability of the word, and its weight in the context."""
+        return parent.chance(self._own[k], even)[self.word], (STRENGTH + DISCOUNT * self._tables[k])[self.context]
 
+    def seated(self, sweep: int, k: int, parent: Parent, even: float) -> np.ndarray:
+        """Tables of each pair, drawn in ``sweep`` given state ``k``."""
+        return drawn_tables(self.count, *self._lower(k, parent, even), np.random.default_rng([sweep, self.number]))
 
-def _predicted(count: np.ndarray, tables: np.ndarray, context: np.ndarray, shared: np.ndarray, state: Sweep) -> np.ndarray:
-    weight = STRENGTH + DISCOUNT * state.tables[context]
-    return (count - DISCOUNT * tables + weight * shared) / (STRENGTH + state.customers[context])
+    def predicted(self, tables: np.ndarray, k: int, parent: Parent, even: float) -> np.ndarray:
+        """Probability of each pair's word after its context, in state ``k``."""
+        chance, weight = self._lower(k, parent, even)
+        return (self.count - DISCOUNT * tables + weight * chance) / (STRENGTH + self.customers[self.context])
 
 
-def _read_group(row: dict) -> tuple[np.ndarray, ...]:
-    kinds = {"words": "<u4", "contexts": "<u2", "counts": "<u4", "sizes": "<u4", "docs": np.int64}
-    return tuple(np.frombuffer(row[c], kind).astype(np.int64) for c, kind in kinds.items())
-
-
-def _chain(word: np.ndarray, context: np.ndarray, count: np.ndarray, group: int, states: list[Sweep], even: float):
-    """The draws of all sweeps whose totals are known, for one word group, in order."""
-    total = np.bincount(word, count)
-    shared = np.maximum(total / max(states[0].customers.sum(), 1), even)
-    for k, state in enumerate(states):
-        drawn = _seated(word, context, count, shared, even, state, np.random.default_rng([k, group]))
-        yield state, drawn
-        shared = _parent(drawn[1], drawn[2], even, state)
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for k in range(batch.num_rows):
+            yield batch.slice(k, 1).to_pylist()[0]
 
 
-def _sweeping(states: list[Sweep], even: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Tables per context, and the parent's customers and tables (contexts -1 and -2), after the last of ``states``."""
+def _sweeping(sweep: int, parent: Parent, even: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each block's tables, summed by word and by context, for the slices of both."""
 
     def swept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables, above, top = np.zeros(len(states[0].customers)), 0.0, 0.0
-        for batch in batches:
-            for row in batch.to_pylist():
-                word, context, count, _, _ = _read_group(row)
-                for _, drawn in _chain(word, context, count, row["word_group"], states, even):
-                    pass
-                tables += np.bincount(context, drawn[0], len(tables))
-                above, top = above + drawn[1].sum(), top + drawn[2].sum()
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(-2, len(tables))), pa.array(np.concatenate([[top, above], tables]))], ["context", "n"])
+        for row in _rows(batches):
+            block = Block(row)
+            tables = block.seated(sweep, 0, parent, even)
+            sides = [(block.word_at, block.word), (block.context_at, block.context)]
+            columns = [[at.astype("<u4").tobytes() for at, _ in sides], [np.bincount(x, tables, len(at)).astype("<f4").tobytes() for at, x in sides]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([row["word_slice"], row["context_slice"]]), pa.array([True, False]), *[pa.array(x, pa.binary()) for x in columns]],
+                ["slice", "as_words", "places", "tables"],
+            )
 
     return swept
 
 
-def _scoring(states: list[Sweep], even: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Each document's sums over its rarer words: log probability, log base count, known words."""
+def _reseated(sweep: int, parent_tables: float, even: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A slice with the state after ``sweep``: tables of its contexts, and the parent's customers and tables of its words."""
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                word, context, count, size, doc = _read_group(row)
-                chance = np.zeros(len(word))
-                for k, (state, drawn) in enumerate(_chain(word, context, count, row["word_group"], states, even)):
-                    if k >= BURN_IN:
-                        chance += _predicted(count, drawn[0], context, _parent(drawn[1], drawn[2], even, state)[word], state)
-                total = np.bincount(word, count)[word]
-                values = [np.log10(chance / (len(states) - BURN_IN)), np.log10(total + 0.5), (total > 0).astype(float)]
-                docs, at = np.unique(doc, return_inverse=True)
-                sums = [np.bincount(at, np.repeat(v, size), len(docs)) for v in values]
-                yield pa.RecordBatch.from_arrays([pa.array(docs), *map(pa.array, sums)], ["row", "score", "base", "known"])
+    def reseated(slices: pa.Table, sums: pa.Table) -> pa.Table:
+        (row,) = slices.to_pylist()
+        tables, above = np.zeros((2, len(row["counts"]) // 4))
+        for part in _rows(sums.to_batches()):
+            (above if part["as_words"] else tables)[np.frombuffer(part["places"], "<u4")] += np.frombuffer(part["tables"], "<f4")
+        weight = np.full(len(above), STRENGTH + DISCOUNT * parent_tables)
+        top = drawn_tables(above, np.full(len(above), even), weight, np.random.default_rng([sweep, row["slice"], 1]))
+        row["seats"].append(np.stack([tables, above - DISCOUNT * top]).astype("<f4").tobytes())
+        return pa.Table.from_pylist([row | {"parent_customers": above.sum(), "parent_tables": top.sum()}], _SLICE_ARROW)
 
-    return scored
+    return reseated
 
 
-def _finishing(frequent: np.ndarray, counts: np.ndarray, states: list[Sweep]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The same sums over each document's frequent words, and its number of tokens."""
-    logs = np.log10(np.mean([s.frequent for s in states[BURN_IN:]], axis=0)) if len(frequent) else np.zeros((1, 1))
-    base = np.append(np.log10(counts + 0.5), 0.0)
+def _scoring(parents: list[Parent], even: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each document's sums over its tokens in a block: their number, log probability, log base count, known words."""
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            block = Block(row)
+            chance = np.zeros(len(block.word))
+            for k in range(BURN_IN, SWEEPS):
+                chance += block.predicted(block.seated(k, k, parents[k], even), k + 1, parents[k + 1], even)
+            total = block.total[block.word]
+            values = [np.ones(len(total)), np.log10(chance / (SWEEPS - BURN_IN)), np.log10(total + 0.5), (total > 0).astype(float)]
+            size, times = (np.frombuffer(row[c], "<u4").astype(np.int64) for c in ("sizes", "times"))
+            docs, at = np.unique(np.frombuffer(row["docs"], np.int64), return_inverse=True)
+            sums = [np.bincount(at, np.repeat(v, size) * times, len(docs)) for v in values]
+            yield pa.RecordBatch.from_arrays([pa.array(docs), *map(pa.array, sums)], ["row", "tokens", "score", "base", "known"])
+
+    return scored
 
-    def finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunked(batches):
-            doc, word, before = _tokens(batch.column("text"))
-            n = batch.num_rows
-            context, word = found_at(frequent, before) + 1, found_at(frequent, word)
-            own = word >= 0
-            score = np.bincount(doc[own], logs[context[own], word[own]], n)
-            sums = [np.bincount(doc, minlength=n), score, np.bincount(doc, base[word], n), np.bincount(doc[own], minlength=n).astype(float)]
-            columns = [batch.column(c) for c in ("key", "row", "held_out")]
-            yield pa.RecordBatch.from_arrays([*columns, *map(pa.array, sums)], ["key", "row", "held_out", "n_tokens", "score_", "base_", "known_"])
 
-    return finished
+def _informed(blocks: DataFrame, slices: DataFrame, seats: Column, sent: bool) -> DataFrame:
+    """The blocks with the slices of their words and of their contexts."""
+    for side in ("word", "context"):
+        own = slices.select(F.col("slice").alias(f"{side}_slice"), *[c.alias(f"{side}_{n}") for c, n in ((F.col("names"), "names"), (F.col("counts"), "counts"), (seats, "seats"))])
+        blocks = blocks.join(F.broadcast(own) if sent else own, f"{side}_slice")
+    return blocks
 
 
 def text_likelihoods(documents: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -250,60 +268,42 @@ def text_likelihoods(documents: DataFrame, held_out: Column, key: str = "doc_id"
     spark = documents.sparkSession
     ship_library(spark)
     rows = documents.select(F.col(key).alias("key"), F.xxhash64(key, text).alias("row"), held_out.alias("held_out"), F.col(text).alias("text"))
-    training = rows.where("not held_out").select("text")
-    counts = staged(training.mapInArrow(_counted, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    tokens, vocabulary = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).head()
-    often = counts.where(F.col("n") >= CONTEXT_SHARE * tokens).toPandas()
-    often["word"] = often["word"].to_numpy(np.int64).view(np.uint64)
-    often = often.sort_values("word")
-    frequent, totals = often["word"].to_numpy(np.uint64), often["n"].to_numpy(np.int64)
+    counts = rows.select("held_out", "text").mapInArrow(_counted, "word bigint, n bigint")
+    counts = staged(counts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    tokens, vocabulary, words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.count("*")).head()
     even = 1 / (vocabulary + 1)
-
-    pairs = training.mapInArrow(_frequent_pairs(frequent), "context bigint, word bigint, n bigint")
-    pairs = pairs.groupBy("context", "word").agg(F.sum("n").alias("n")).toPandas().sort_values(["context", "word"])
-    own = pairs[pairs["word"] < 0]
-    customers = np.zeros(len(frequent) + 1)
-    customers[own["context"].to_numpy(int)] = own["n"]
-    pairs = pairs[pairs["word"] >= 0]
-    context, word, count = (pairs[c].to_numpy(np.int64) for c in ("context", "word", "n"))
-
-    schema = "word_group bigint, words binary, docs binary, contexts binary"
-    postings = rows.select("row", "held_out", "text").mapInArrow(_posted(frequent), schema).repartition("word_group")
-    groups = staged(postings.mapInArrow(_gathered, "word_group bigint, words binary, contexts binary, counts binary, sizes binary, docs binary"), "postings")
-
-    state = Sweep(customers, customers * 0.2, customers.sum() * 0.2, vocabulary)
-    shared = np.maximum(totals / max(tokens, 1), even)
-    states: list[Sweep] = []
-    for k in range(SWEEPS):
-        drawn = _seated(word, context, count, shared, even, state, np.random.default_rng([k, WORD_GROUPS]))
-        sums = groups.mapInArrow(_sweeping([*states, state], even), "context bigint, n double").groupBy("context").agg(F.sum("n").alias("n"))
-        sums = {r["context"]: r["n"] for r in sums.collect()}
-        shared = _parent(drawn[1], drawn[2], even, state)
-        table = np.zeros((len(customers), len(frequent)))
-        seats = np.zeros_like(table)
-        table[context, word], seats[context, word] = count, drawn[0]
-        chance = _predicted(table, seats, np.arange(len(customers))[:, None], shared[None, :], state)
-        states.append(replace(state, shared=shared, frequent=chance))
-        tables = np.bincount(context, drawn[0], len(customers)) + [sums.get(c, 0.0) for c in range(len(customers))]
-        state = Sweep(customers, tables, sums.get(-1, 0.0) + drawn[1].sum(), sums.get(-2, 0.0) + drawn[2].sum())
-
-    plain = [replace(s, shared=np.zeros(0), frequent=np.zeros((0, 0))) for s in states]
-    kind = rows.schema["key"].dataType.simpleString()
-    rare = groups.mapInArrow(_scoring(plain, even), "row bigint, score double, base double, known double")
-    rare = rare.groupBy("row").agg(*[F.sum(c).alias(c) for c in ("score", "base", "known")])
-    schema = f"key {kind}, row bigint, held_out boolean, n_tokens bigint, score_ double, base_ double, known_ double"
-    ends = staged(rows.mapInArrow(_finishing(frequent, totals, states), schema), "frequent-scores")
-    copies = ends.groupBy("row").agg(F.count("*").alias("copies"))
-    both = ends.join(copies, "row").join(rare, "row", "left")
-    total = lambda c: F.col(f"{c}_") + F.coalesce(F.col(c) / F.col("copies"), F.lit(0.0))
+    n_slices = max(LEAST_SLICES, int(np.ceil(np.sqrt(tokens / BLOCK_TOKENS))))
+    sliced = counts.withColumn("slice", F.shiftrightunsigned("word", 32) % n_slices)
+    slices = staged(sliced.groupBy("slice").applyInArrow(_opened, _SLICE), "vocabulary")
+
+    schema = "block bigint, learn boolean, words binary, contexts binary, docs binary, times binary"
+    postings = rows.select("row", "held_out", "text").mapInArrow(_posted(n_slices), schema).repartition("block")
+    blocks = staged(postings.mapInArrow(_gathered(n_slices), _BLOCK), "word-pairs")
+
+    parents = [Parent(float(tokens), 0.0)]
+    parent_tables = float(vocabulary)
+    for sweep in range(SWEEPS):
+        known = _informed(blocks.drop("sizes", "docs", "times"), slices, F.slice("seats", -1, 1), words <= SENT_WORDS)
+        sums = known.mapInArrow(_sweeping(sweep, parents[-1], even), "slice bigint, as_words boolean, places binary, tables binary")
+        seated = slices.groupBy("slice").cogroup(sums.groupBy("slice")).applyInArrow(_reseated(sweep, parent_tables, even), _SLICE)
+        slices = staged(seated, "vocabulary")
+        customers, parent_tables = slices.agg(*[F.coalesce(F.sum(c), F.lit(0.0)) for c in ("parent_customers", "parent_tables")]).head()
+        parents.append(Parent(customers, parent_tables))
+
+    known = _informed(blocks, slices, F.col("seats"), words <= SENT_WORDS)
+    sums = known.mapInArrow(_scoring(parents, even), "row bigint, tokens double, score double, base double, known double")
+    sums = sums.groupBy("row").agg(*[F.sum(c).alias(c) for c in ("tokens", "score", "base", "known")])
+    keys = rows.select("key", "row", "held_out")
+    both = keys.join(keys.groupBy("row").agg(F.count("*").alias("copies")), "row").join(sums, "row")
+    total = lambda c: F.col(c) / F.col("copies")
     norm = float(np.log10(tokens + 0.5 * (vocabulary + 1)))
     return both.select(
         F.col("key").alias(key),
         "held_out",
-        "n_tokens",
+        F.round(total("tokens")).cast("long").alias("n_tokens"),
         F.round(total("known")).cast("long").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (total("base") - F.col("n_tokens") * norm).alias("base_score"),
+        (total("base") - total("tokens") * norm).alias("base_score"),
         total("score").alias("score"),
     )
 
