@@ -7,9 +7,9 @@ an edit both walks soon fall into step again. Some positions of the written sequ
 sampled and hashed together; an equal hash makes a candidate. Several walks and samples bring
 the share of missed passages with one word in ten changed to about one in fifty.
 
-Candidates are confirmed exactly: the edit distance between the item and the text at the
-window, cut to the item's size, may be at most ``MAX_DISTANCE`` of the item's length. Case and
-the kind of white space do not count.
+Candidates are confirmed exactly: the least edit distance between the item and any part of the
+text around the window may be at most ``MAX_DISTANCE`` of the item's length. Case and the kind
+and amount of white space do not count.
 
 The benchmark is taken in blocks of about ``BLOCK_ITEMS`` items, each sent to all tasks, so it
 may be of any size. Items with fewer than ``MIN_ITEM_WORDS`` words identify nothing and are
@@ -19,6 +19,7 @@ each give their own result.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -26,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchcredit.llm.wordblocks import Words, chunked, text_buffer, words_of
+from touchcredit.llm.wordblocks import Words, chunked, run_bounds, text_buffer, words_of
 from touchcredit.operators.workers import ship_library
 
 MAX_DISTANCE = 0.2
@@ -85,16 +86,51 @@ class Walks:
                 yield size, value
 
 
+def least_distance(item: str, text: str, anchored: bool = False) -> tuple[int, int]:
+    """The least edit distance between ``item`` and any part of ``text``, and where the first such part ends.
+
+    If ``anchored``, only parts that begin with the text count. A column of the distance table is
+    kept as bits of whole numbers (Myers 1999), so each character of the text takes a few operations.
+    """
+    places: dict[str, int] = {}
+    for i, letter in enumerate(item):
+        places[letter] = places.get(letter, 0) | 1 << i
+    full, last = (1 << len(item)) - 1, 1 << (len(item) - 1)
+    up, down, distance = full, 0, len(item)
+    best = (distance, 0)
+    for end, letter in enumerate(text, 1):
+        same = places.get(letter, 0)
+        across = (((same & up) + up) ^ up) | same
+        more, less = down | (full & ~(across | up)), up & across
+        distance += bool(more & last) - bool(less & last)
+        more, less = more << 1 | anchored, less << 1
+        same |= down
+        up, down = full & (less | ~(same | more)), full & more & same
+        if distance < best[0]:
+            best = (distance, end)
+    return best
+
+
+def _plain(text: np.ndarray) -> str:
+    """The text in lower case with single spaces."""
+    return re.sub(r"[ \t-\r]+", " ", text.tobytes().decode("utf-8", "replace")).lower()
+
+
 def _searching(items: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Key, item, start (in characters) and distance of the passages in each text."""
     data, offsets = text_buffer(pa.array(items, pa.string()))
     words = words_of(data, offsets)
-    n_words = np.bincount(words.doc, minlength=len(items))
-    length = np.diff(offsets)
-    size = np.searchsorted(SIZES, n_words, "right") - 1
+    first = np.searchsorted(words.doc, np.arange(len(items) + 1))
+    size = np.searchsorted(SIZES, np.diff(first), "right") - 1
+    plain = [_plain(data[words.start[a] : words.end[b - 1]]) for a, b in zip(first, first[1:])]
+    allowed = [int(MAX_DISTANCE * len(p)) for p in plain]
+    item_of, at = np.arange(len(items)), np.zeros(len(items), np.int64)
+    places = _places(words, data)
+    before = places[first[item_of] + at] - places[first[item_of]]
     sizes = set(size.tolist())
     tables = []
-    for k, hashes in Walks(words, sizes).hashes(np.searchsorted(words.doc, np.arange(len(items)))):
-        own = np.flatnonzero(size == k)
+    for k, hashes in Walks(words, sizes).hashes(first[item_of] + at):
+        own = np.flatnonzero(size[item_of] == k)
         own = own[np.argsort(hashes[own])]
         bits = (64 * len(own)).bit_length() + 1
         shift, seen = np.uint64(64 - bits), np.zeros(1 << bits, bool)
@@ -115,22 +151,47 @@ def _searching(items: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterato
                     at = np.flatnonzero(seen[(hashes >> shift).view(np.int64)])
                     first, last = (np.searchsorted(keys, hashes[at], side) for side in ("left", "right"))
                     for k in np.flatnonzero(first < last):
-                        found.update((block + int(at[k]), int(item)) for item in own[first[k] : last[k]])
+                        found.update((block + int(at[k]), int(stretch)) for stretch in own[first[k] : last[k]])
+            places, bounds = _places(words, data), run_bounds(words.doc, batch.num_rows)
+            regions: dict[tuple[int, int], list[list[int]]] = {}
+            for word, stretch in sorted(found, key=lambda x: places[x[0]] - before[x[1]]):
+                doc, item = int(words.doc[word]), int(item_of[stretch])
+                start = places[word] - before[stretch]
+                # An edit moves the passage by one character at most.
+                a = max(int(np.searchsorted(places, start - allowed[item], "right")) - 1, int(bounds[doc]))
+                b = min(int(np.searchsorted(places, start + len(plain[item]) + allowed[item])), int(bounds[doc + 1]))
+                known = regions.setdefault((doc, item), [])
+                if known and a < known[-1][1]:
+                    known[-1][1] = max(b, known[-1][1])
+                else:
+                    known.append([a, b])
             letters = np.concatenate([[0], np.cumsum(data & 0xC0 != 0x80)])
             rows = []
-            for word, item in sorted(found):
-                doc, start = int(words.doc[word]), int(words.start[word])
-                window = data[start : min(start + int(length[item]), int(offsets[doc + 1]))].tobytes().decode("utf-8", "ignore")
-                rows.append((doc, item, int(letters[start] - letters[offsets[doc]]), window))
-            docs, item, start, window = zip(*rows) if rows else ((), (), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("key").take(pa.array(docs, pa.int64())), pa.array(item, pa.int64()), pa.array(start, pa.int64()), pa.array(window, pa.string())],
-                ["key", "item", "start", "window"],
-            )
+            for (doc, item), known in regions.items():
+                for a, b in known:
+                    text, passage = _plain(data[words.start[a] : words.end[b - 1]]), plain[item]
+                    start, distance = text.find(passage), 0
+                    if start < 0:
+                        distance, end = least_distance(passage, text)
+                        if distance > allowed[item]:
+                            continue
+                        start = end - least_distance(passage[::-1], text[:end][::-1], anchored=True)[1]
+                    word = int(np.searchsorted(places, places[a] + start, "right")) - 1
+                    start += int(places[a] - places[word] + letters[words.start[word]] - letters[offsets[doc]])
+                    rows.append((doc, item, start, distance))
+            columns = list(zip(*rows)) or [()] * 4
+            docs, *columns = (pa.array(c, pa.int64()) for c in columns)
+            yield pa.RecordBatch.from_arrays([batch.column("key").take(docs), *columns], ["key", "item", "start", "distance"])
 
     return searched
 
 
+def _places(words: Words, data: np.ndarray) -> np.ndarray:
+    """Where each word starts, in characters, when one space stands between words."""
+    letters = np.concatenate([[0], np.cumsum(data & 0xC0 != 0x80)])
+    return np.concatenate([[0], np.cumsum(letters[words.end] - letters[words.start] + 1)])[:-1]
+
+
 def benchmark_passages(
     documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id", item_text: str = "text"
 ) -> DataFrame:
@@ -139,23 +200,19 @@ def benchmark_passages(
     ship_library(spark)
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     items = benchmark.select(F.col(item_key).alias("id"), F.col(item_text).alias("text"))
-    items = items.where(F.size(F.split(F.btrim("text"), r"\s+")) >= MIN_ITEM_WORDS)
+    items = items.where(F.size(F.split(F.btrim("text", F.lit(" \t\n\x0b\x0c\r")), r"\s+")) >= MIN_ITEM_WORDS)
     kinds = (rows.schema["key"].dataType.simpleString(), items.schema["id"].dataType)
     blocks = -(-items.count() // BLOCK_ITEMS)
-    plain = lambda c: F.lower(F.regexp_replace(c, r"\s+", " "))
-    allowed = F.floor(MAX_DISTANCE * F.length("passage")).cast("int")
     found = None
     for block in range(max(blocks, 1)):
-        part = [(k, r["id"], r["text"]) for k, r in enumerate(items.where(F.pmod(F.xxhash64("text"), F.lit(max(blocks, 1))) == block).collect())]
-        table = spark.createDataFrame(part, f"item bigint, id {kinds[1].simpleString()}, passage string")
-        table = table.select("item", "id", plain("passage").alias("passage"), allowed.alias("allowed"))
+        part = items.where(F.pmod(F.xxhash64("text"), F.lit(max(blocks, 1))) == block).collect()
+        table = spark.createDataFrame([(k, r["id"]) for k, r in enumerate(part)], f"item bigint, id {kinds[1].simpleString()}")
+        schema = f"key {kinds[0]}, item bigint, start bigint, distance bigint"
         if part:
-            candidates = rows.mapInArrow(_searching([t for _, _, t in part]), f"key {kinds[0]}, item bigint, start bigint, window string")
+            near = rows.mapInArrow(_searching([r["text"] for r in part]), schema)
         else:
-            candidates = rows.select("key", F.lit(0).cast("long").alias("item"), F.lit(0).cast("long").alias("start"), F.lit("").alias("window")).limit(0)
-        near = candidates.join(F.broadcast(table), "item").select("key", "id", "start", plain("window").alias("window"), "passage", "allowed")
-        # Given a bound, the distance is cheaper to compute, and -1 beyond it.
-        near = near.select("key", "id", "start", F.expr("levenshtein(window, passage, allowed)").alias("distance")).where("distance >= 0")
+            near = spark.createDataFrame([], schema)
+        near = near.join(F.broadcast(table), "item").select("key", "id", "start", F.col("distance").cast("int").alias("distance"))
         found = near if found is None else found.unionByName(near)
     best = found.groupBy("key", "id").agg(F.min(F.struct("distance", "start")).alias("best"))
     return best.select(F.col("key").alias(key), F.col("id").alias(item_key), "best.start", "best.distance")
