@@ -5,7 +5,9 @@ sequences whose Hamming distance stays close to their edit distance: each step w
 current word, and a random bit of the word and the step decides whether to move on, so after
 an edit both walks soon fall into step again. Some positions of the written sequence are
 sampled and hashed together; an equal hash makes a candidate. Several walks and samples bring
-the share of missed passages with one word in ten changed to about one in fifty.
+the share of missed passages with one word in ten changed to about one in fifty. Items longer
+than a walk are hashed in several stretches that cover them whole, so a passage is found by
+whichever part of it was left alone.
 
 Candidates are confirmed exactly: the least edit distance between the item and any part of the
 text around the window may be at most ``MAX_DISTANCE`` of the item's length. Case and the kind
@@ -38,7 +40,7 @@ BLOCK_STARTS = 16_384
 WALKS = 3
 SAMPLES = 4
 SAMPLED_WORDS = 3
-# Items are sampled over about as many words as the greatest of these sizes that they reach.
+# The stretches of an item have the greatest of these sizes, in words, that it reaches.
 SIZES = (4, 8, 16, 32)
 
 
@@ -116,6 +118,13 @@ def _plain(text: np.ndarray) -> str:
     return re.sub(r"[ \t-\r]+", " ", text.tobytes().decode("utf-8", "replace")).lower()
 
 
+def _stretches(n_words: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Item and first word of the stretches that cover each item; the last one ends with the item."""
+    pairs = [(item, at) for item, (n, k) in enumerate(zip(n_words.tolist(), size.tolist())) for at in sorted({*range(0, n - SIZES[k], SIZES[k]), n - SIZES[k]})]
+    item, at = np.array(pairs, np.int64).reshape(-1, 2).T
+    return item, at
+
+
 def _searching(items: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Key, item, start (in characters) and distance of the passages in each text."""
     data, offsets = text_buffer(pa.array(items, pa.string()))
@@ -124,7 +133,7 @@ def _searching(items: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterato
     size = np.searchsorted(SIZES, np.diff(first), "right") - 1
     plain = [_plain(data[words.start[a] : words.end[b - 1]]) for a, b in zip(first, first[1:])]
     allowed = [int(MAX_DISTANCE * len(p)) for p in plain]
-    item_of, at = np.arange(len(items)), np.zeros(len(items), np.int64)
+    item_of, at = _stretches(np.diff(first), size)
     places = _places(words, data)
     before = places[first[item_of] + at] - places[first[item_of]]
     sizes = set(size.tolist())
