@@ -5,6 +5,10 @@ measure gets a mergeable KLL quantile sketch per language and source; a document
 rejected when a measure lies far outside the middle half of its own group. Sketches of
 separate runs or days can be merged before thresholds are read from them.
 
+A group of few documents says little, and one with much junk takes junk for normal and spreads
+widely. Such groups are held to the limits of their language as well, and languages of that
+kind to those of all documents, except for word length, which differs between languages.
+
 Null text has no words. Null languages and sources form groups of their own. A document
 without any word has no measures and fails the base rules. Repeated rows are judged
 alike, and further columns pass through untouched.
@@ -26,6 +30,11 @@ MIN_WORDS = 50
 FENCE = 4.0
 SLACK = {"word_length": 0.5, "symbols_per_word": 0.1, "dup_lines_per_ten_words": 0.35, "repeat_share": 0.35}
 
+# Groups with fewer documents, or with a middle half so many times as wide as that of the groups
+# they belong to, are held to the limits of those as well.
+SMALL_GROUP = 30
+WIDE = 2.0
+
 
 def with_text_measures(documents: DataFrame, text: str = "text") -> DataFrame:
     """Add ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``.
@@ -97,15 +106,42 @@ def measure_sketches(measured: DataFrame, groups: list[str]) -> DataFrame:
     )
 
 
-def group_limits(sketches: DataFrame, groups: list[str]) -> DataFrame:
-    """The least and greatest accepted value of each measure per group."""
-    limits = []
-    for name in _rates():
-        filled = F.kll_sketch_get_n_double(name) > 0
-        low, high = (F.when(filled, F.kll_sketch_get_quantile_double(name, F.lit(q))) for q in (0.25, 0.75))
+def _level_limits(sketches: DataFrame, groups: list[str]) -> DataFrame:
+    """Documents, width of the middle half, and least and greatest value by each measure's own quartiles."""
+    merged = sketches.groupBy(*groups).agg(*[F.kll_merge_agg_double(name).alias(name) for name in SLACK])
+    columns = []
+    for name in SLACK:
+        n = F.kll_sketch_get_n_double(name)
+        low, high = (F.when(n > 0, F.kll_sketch_get_quantile_double(name, F.lit(q))) for q in (0.25, 0.75))
         reach = (high - low) * FENCE + SLACK[name]
-        limits += [(low - reach).alias(f"least_{name}"), (high + reach).alias(f"most_{name}")]
-    return sketches.select(*groups, *limits)
+        columns += [n.alias(f"n_{name}"), (high - low).alias(f"width_{name}"), (low - reach).alias(f"least_{name}"), (high + reach).alias(f"most_{name}")]
+    return merged.select(*groups, *columns)
+
+
+def group_limits(sketches: DataFrame, groups: list[str]) -> DataFrame:
+    """The least and greatest accepted value of each measure per group; ``groups`` go from wide to narrow."""
+    limits = _level_limits(sketches, [])
+    for depth in range(1, len(groups) + 1):
+        above = limits.toDF(*[f"{c}_above" for c in limits.columns])
+        own = _level_limits(sketches, groups[:depth])
+        on = F.lit(True)
+        for g in groups[: depth - 1]:
+            on = on & F.col(g).eqNullSafe(F.col(f"{g}_above"))
+        columns = []
+        for name in SLACK:
+            width = F.col(f"width_{name}")
+            unsure = (F.col(f"n_{name}") < SMALL_GROUP) | (width > WIDE * F.col(f"width_{name}_above") + SLACK[name])
+            if depth == 1 and name == "word_length":
+                unsure = F.lit(False)
+            least, most = F.col(f"least_{name}"), F.col(f"most_{name}")
+            columns += [
+                F.col(f"n_{name}"),
+                width,
+                F.when(unsure, F.greatest(least, f"least_{name}_above")).otherwise(least).alias(f"least_{name}"),
+                F.when(unsure, F.least(most, f"most_{name}_above")).otherwise(most).alias(f"most_{name}"),
+            ]
+        limits = own.join(above, on).select(*groups[:depth], *columns)
+    return limits.select(*groups, *[f"{side}_{name}" for name in SLACK for side in ("least", "most")])
 
 
 def judged_documents(documents: DataFrame, text: str = "text", groups: tuple[str, ...] = ("lang", "source")) -> DataFrame:
@@ -113,7 +149,8 @@ def judged_documents(documents: DataFrame, text: str = "text", groups: tuple[str
     measured = with_text_measures(documents, text)
     keys = [f"_group_{i}" for i in range(len(groups))]
     keyed = measured.select("*", *[F.col(g).alias(k) for g, k in zip(groups, keys)])
-    limits = staged(group_limits(measure_sketches(keyed, keys), keys), "quality-limits")
+    sketches = staged(measure_sketches(keyed, keys), "quality-sketches")
+    limits = staged(group_limits(sketches, keys), "quality-limits")
     limits = limits.toDF(*[f"{c}_" if c in keys else c for c in limits.columns])
     on = [F.col(k).eqNullSafe(F.col(f"{k}_")) for k in keys]
     inside = F.lit(True)
