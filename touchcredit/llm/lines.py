@@ -11,8 +11,8 @@ hashes are joined and the words compared. One changed word leaves one half of th
 is, so only lines that share a half with another line emit variants at all, and no pairs
 within a group are formed: each line meets the earliest of its group.
 
-Lines with fewer than ``MIN_WORDS`` words always stay, and those below ``MIN_NEAR_WORDS``
-go only if equal. Runs of white space count as one space. Null text stays null. Rows with the
+Lines without a letter, such as a lone bracket, always stay, and those below ``MIN_NEAR_WORDS``
+words go only if equal. Runs of white space count as one space. Null text stays null. Rows with the
 same id and text count as one document; null ids come first in the order. Further columns
 pass through.
 """
@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from touchcredit.llm.staging import staged
 
-MIN_WORDS = 3
 MIN_NEAR_WORDS = 8
 
 
@@ -50,7 +49,7 @@ def _document_lines(documents: DataFrame, key: str, text: str) -> DataFrame:
     rows = documents.select(
         F.col(key).alias("doc"), F.xxhash64(text).alias("body"), F.posexplode(F.split(F.col(text), "\n", -1)).alias("line_no", "line")
     )
-    return rows.select("doc", "body", "line_no", _words(F.col("line")).alias("words"))
+    return rows.where(F.col("line").rlike(r"\p{L}")).select("doc", "body", "line_no", _words(F.col("line")).alias("words"))
 
 
 def _near_duplicates(documents: DataFrame, occurrences: DataFrame, firsts: DataFrame, key: str, text: str) -> DataFrame:
@@ -96,7 +95,7 @@ def _near_duplicates(documents: DataFrame, occurrences: DataFrame, firsts: DataF
 
 def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document with repeated lines: ``doc``, ``body`` (hash of its text) and ``drop``, their line numbers."""
-    lines = _document_lines(documents, key, text).where(F.size("words") >= MIN_WORDS)
+    lines = _document_lines(documents, key, text)
     near = F.size("words") >= MIN_NEAR_WORDS
     occurrences = staged(
         lines.select(
