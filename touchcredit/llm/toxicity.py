@@ -10,9 +10,8 @@ scale fitted on documents that were left out of the counts. A toxic text is most
 language with some toxic expressions, so the toxic side is a mixture of both models, and
 common phrases do not speak against it.
 
-Labelled documents are sampled down to about ``SAMPLE_ROWS`` per label, and words and pairs
-rarer than ``LEAST_SHARE`` of the sample's words are pooled, which bounds the model at
-1 / ``LEAST_SHARE`` words and as many pairs.
+Labelled documents are sampled down to about ``SAMPLE_ROWS`` per label, which bounds the model.
+Words counted once only stand for the words never seen; all others have their own counts.
 
 An expression counts once per text, so a text that repeats itself speaks no louder. Words are
 runs of letters in lower case. Null, empty and letterless texts get the score of a
@@ -36,8 +35,7 @@ from touchcredit.llm.wordblocks import Words, chunked, found_at, letter_words, m
 from touchcredit.operators.workers import ship_library
 
 SAMPLE_ROWS = 20_000
-LEAST_SHARE = 2e-6
-LEAST_COUNT = 5
+LEAST_COUNT = 2
 DISCOUNT = 0.75
 # Further weight of the lower order, in counts, for contexts seen only a few times.
 STRENGTH = 20.0
@@ -149,11 +147,10 @@ def learned_toxicity(documents: DataFrame, text: str = "text", toxic: str = "tox
     sums = [F.sum(F.when(F.col("toxic") == k, F.col("n")).otherwise(0)).alias(c) for k, c in ((1, "toxic"), (0, "ordinary"))]
     pairs = staged(counts.groupBy("before", "word").agg(*sums), "label-pairs")
     both = F.col("toxic") + F.col("ordinary")
-    least = max(LEAST_COUNT, LEAST_SHARE * (pairs.agg(F.sum(both)).head()[0] or 0))
     words = pairs.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"), F.count("*").alias("follows"))
-    words = words.withColumn("word", F.when(both >= least, F.col("word")).otherwise(0))
+    words = words.withColumn("word", F.when(both >= LEAST_COUNT, F.col("word")).otherwise(0))
     words = words.groupBy("word").agg(*[F.sum(c).alias(c) for c in ("toxic", "ordinary", "follows")]).toPandas()
-    frequent = pairs.where((both >= least) & (F.col("before") != 0)).toPandas()
+    frequent = pairs.where((both >= LEAST_COUNT) & (F.col("before") != 0)).toPandas()
     frequent = frequent[frequent["before"].isin(words["word"]) & frequent["word"].isin(words["word"])]
     if words.empty:
         return sizes[1] / (sizes[0] + sizes[1])
