@@ -30,10 +30,10 @@ def test_fresh_report_totals_equal_journey_count_and_revenue(tables):
 
 def test_credit_does_not_depend_on_input_partitioning(spark, tables):
     sessions, conversions = tables.sessions(), tables.conversions()
-    a = {(r.conversion_id, r.session_id): r.ihc for r in J.engagement_attribution(J.salted_journeys(sessions, conversions)).collect()}
+    a = {(r.conversion_id, r.session_id): r.ihc for r in J.engagement_attribution(J.measured_journeys(sessions, conversions)).collect()}
     b_sessions = sessions.repartition(13, "channel_name")
     b_conversions = conversions.repartition(3)
-    b = {(r.conversion_id, r.session_id): r.ihc for r in J.engagement_attribution(J.salted_journeys(b_sessions, b_conversions)).collect()}
+    b = {(r.conversion_id, r.session_id): r.ihc for r in J.engagement_attribution(J.measured_journeys(b_sessions, b_conversions)).collect()}
     assert a == pytest.approx(b)
     per_conversion = {}
     for (conv, _), v in a.items():
@@ -42,6 +42,6 @@ def test_credit_does_not_depend_on_input_partitioning(spark, tables):
 
 
 def test_each_journey_has_one_last_touch(tables):
-    flags = J.last_touch_flag(J.salted_journeys(tables.sessions(), tables.conversions()))
+    flags = J.last_touch_flag(J.measured_journeys(tables.sessions(), tables.conversions()))
     per_journey = flags.groupBy("conv_id").agg(F.sum("conversion").alias("n"))
     assert per_journey.where(F.col("n") != 1).count() == 0

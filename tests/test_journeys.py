@@ -16,7 +16,7 @@ def worked(spark):
 
 def test_worked_example_engagement_credit(worked):
     s, c = worked
-    got = _credit(J.engagement_attribution(J.salted_journeys(s, c)))
+    got = _credit(J.engagement_attribution(J.measured_journeys(s, c)))
     assert got == pytest.approx(
         {
             ("c1", "s1"): 0.4,
@@ -38,7 +38,7 @@ def test_same_second_session_is_not_in_journey(worked):
 
 def test_last_touch_ties_broken_by_session_id(worked):
     s, c = worked
-    flags = {(r.conv_id, r.session_id): r.conversion for r in J.last_touch_flag(J.salted_journeys(s, c)).collect()}
+    flags = {(r.conv_id, r.session_id): r.conversion for r in J.last_touch_flag(J.measured_journeys(s, c)).collect()}
     assert flags[("c1", "s2")] == 1 and flags[("c1", "s1")] == 0
     assert flags[("c2", "s4")] == 1
     assert sum(flags[k] for k in flags if k[0] == "c2") == 1
@@ -68,7 +68,7 @@ def test_payload_of_two_session_journey(spark):
         SESSION_DDL,
     )
     c = frame(spark, [("c1", "u1", "2023-09-01", "12:00:00", 10.0)], CONVERSION_DDL)
-    rows = sorted(J.journey_payload(J.salted_journeys(s, c)).collect(), key=lambda r: r.timestamp)
+    rows = sorted(J.journey_payload(J.measured_journeys(s, c)).collect(), key=lambda r: r.timestamp)
     assert [r.asDict() for r in rows] == [
         dict(conversion_id="c1", session_id="s1", timestamp="2023-08-31 10:00:00", channel_label="Email",
              holder_engagement=1, closer_engagement=0, conversion=0, impression_interaction=0),
@@ -103,7 +103,7 @@ def test_non_positive_total_weight_shares_equally(spark):
         SESSION_DDL,
     )
     c = frame(spark, [("c", "u", "2023-01-02", "00:00:00", 1.0)], CONVERSION_DDL)
-    assert _credit(J.engagement_attribution(J.salted_journeys(s, c))) == {("c", "a"): 0.5, ("c", "b"): 0.5}
+    assert _credit(J.engagement_attribution(J.measured_journeys(s, c))) == {("c", "a"): 0.5, ("c", "b"): 0.5}
 
 
 def test_odd_instants_never_join_and_fractions_are_ignored(spark):
@@ -130,10 +130,10 @@ def test_hot_user_splitting_gives_the_same_rows(spark):
                    ("c3", "cold", "2023-01-02", "00:00:00", 1.0)]
     s, c = frame(spark, sessions, SESSION_DDL), frame(spark, conversions, CONVERSION_DDL)
     split, plain = J.SkewSettings(sessions_per_split=7), J.SkewSettings()
-    split_credit = _credit(J.engagement_attribution(J.salted_journeys(s, c, split)))
-    assert split_credit == pytest.approx(_credit(J.engagement_attribution(J.salted_journeys(s, c, plain))))
-    assert sorted(J.journey_payload(J.salted_journeys(s, c, split)).collect()) == sorted(
-        J.journey_payload(J.salted_journeys(s, c, plain)).collect()
+    split_credit = _credit(J.engagement_attribution(J.measured_journeys(s, c, split)))
+    assert split_credit == pytest.approx(_credit(J.engagement_attribution(J.measured_journeys(s, c, plain))))
+    assert sorted(J.journey_payload(J.measured_journeys(s, c, split)).collect()) == sorted(
+        J.journey_payload(J.measured_journeys(s, c, plain)).collect()
     )
     assert len(split_credit) == 90 + 120 + 1
     for conv in ("c1", "c2", "c3"):
@@ -149,7 +149,7 @@ def test_users_are_split_by_sessions_and_by_pairs(spark):
 
 def test_group_journeys_lists_touchpoints_in_time_order(worked):
     s, c = worked
-    rows = {r.conversion_id: r for r in J.group_journeys(J.salted_journeys(s, c)).collect()}
+    rows = {r.conversion_id: r for r in J.group_journeys(J.measured_journeys(s, c)).collect()}
     assert set(rows) == {"c1", "c2"}
     assert rows["c2"].n_sessions == 4
     assert [t.session_id for t in rows["c2"].touchpoints] == ["s1", "s2", "s3", "s4"]

@@ -15,16 +15,17 @@ replicated once per split. The join key is ``(user_id, _split)``, so no join tas
 receives a whole hot user. The number of splits follows the user's sessions and
 pairs without an upper limit.
 
-Per-journey figures (length, total weight, last touch) are computed by a grouped
-aggregate that runs partially before its shuffle, and are attached back to journey
-rows on ``(conv_id, _split)``, so a long journey is never gathered into one task.
+Per-journey figures (length, total weight, last touch) need no pairs: they are running
+totals over the user's sessions up to the conversion. A user's timeline is cut into hours,
+which are totalled apart and then added up, so a hot user's sessions spread over tasks
+here too. Conversions carry their figures into the journey join.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchcredit.functions.expressions import engagement_weight, instant_seconds, instant_text, touch_order_key
@@ -41,6 +42,7 @@ SESSION_COLUMNS = [
     "impression_interaction",
 ]
 JOURNEY_COLUMNS = CONVERSION_COLUMNS + SESSION_COLUMNS
+FIGURES = ["n_sessions", "total_weight", "last_touch"]
 PAYLOAD_COLUMNS = [
     "conversion_id",
     "session_id",
@@ -124,10 +126,18 @@ def salted_journeys(
     journey columns, the hidden columns ``_split`` and ``_n_split``, and the
     instants ``_s_sec`` and ``_c_sec``.
     """
-    s = _valid_sessions(sessions).select("user_id", *SESSION_COLUMNS, "_s_sec")
-    c = _valid_conversions(conversions).select(*CONVERSION_COLUMNS, "_c_sec")
-    hot = hot_users(s, c, skew)
+    return _paired(sessions, conversions, hot_users(_valid_sessions(sessions), _valid_conversions(conversions), skew), [])
+
+
+def measured_journeys(sessions: DataFrame, conversions: DataFrame, skew: SkewSettings = DEFAULT_SKEW) -> DataFrame:
+    """Salted journey rows that carry the figures of their journey: ``n_sessions``, ``total_weight``, ``last_touch``."""
+    hot = hot_users(_valid_sessions(sessions), _valid_conversions(conversions), skew)
+    return _paired(sessions, measured_conversions(sessions, conversions), hot, FIGURES)
 
+
+def _paired(sessions: DataFrame, conversions: DataFrame, hot: DataFrame, figures: list[str]) -> DataFrame:
+    s = _valid_sessions(sessions).select("user_id", *SESSION_COLUMNS, "_s_sec")
+    c = _valid_conversions(conversions).select(*CONVERSION_COLUMNS, *figures, "_c_sec")
     s = (
         s.join(hot, "user_id", "left")
         .withColumn("_n_split", F.coalesce(F.col("_n_split"), F.lit(1)))
@@ -154,6 +164,7 @@ def salted_journeys(
         F.col("c._n_split").alias("_n_split"),
         F.col("s._s_sec").alias("_s_sec"),
         F.col("c._c_sec").alias("_c_sec"),
+        *[F.col(f"c.{x}").alias(x) for x in figures],
     )
 
 
@@ -186,30 +197,42 @@ def build_journeys(
     return journey_join(sessions, selected, skew)
 
 
-def journey_stats(journeys: DataFrame) -> DataFrame:
-    """One row per conversion with a journey: length, total weight and last touch.
+def measured_conversions(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
+    """The conversions that have a journey, with its length, total weight and last touch.
 
-    Takes salted journey rows. The aggregate is partial on the map side, so a long
-    journey never has to fit in one task before it is reduced.
+    Sessions and conversions of a user stand on one timeline, conversions first within a
+    second. A conversion's figures are the totals of all earlier hours and the running
+    totals of its own. No pairs are built.
     """
-    return journeys.groupBy("conv_id").agg(
-        F.count(F.lit(1)).alias("n_sessions"),
-        F.sum(engagement_weight()).alias("total_weight"),
-        F.max(touch_order_key()).alias("last_touch"),
-        F.max("_n_split").alias("_n_split"),
+    bought = _valid_conversions(conversions).where("user_id is not null")
+    seen = _valid_sessions(sessions).join(bought.select("user_id").distinct(), "user_id", "left_semi")
+    touches = seen.select(
+        "user_id", (2 * F.col("_s_sec") + 1).alias("_at"), engagement_weight().alias("_weight"), touch_order_key().alias("_touch")
     )
+    orders = bought.select("user_id", (2 * F.col("_c_sec")).alias("_at"), F.struct(*CONVERSION_COLUMNS).alias("_order"))
+    line = touches.unionByName(orders, allowMissingColumns=True).withColumn("_hour", F.floor(F.col("_at") / 7200))
 
-
-def with_journey_stats(journeys: DataFrame) -> DataFrame:
-    """Salted journey rows with ``n_sessions``, ``total_weight`` and ``last_touch`` attached.
-
-    The per-conversion figures are replicated once per split and joined on
-    ``(conv_id, _split)``, which keeps a hot journey spread over its splits.
-    """
-    stats = journey_stats(journeys).withColumn(
-        "_split", F.explode(F.sequence(F.lit(0), F.col("_n_split") - 1))
-    ).drop("_n_split")
-    return journeys.join(stats, ["conv_id", "_split"], "inner")
+    earlier = Window.partitionBy("user_id").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = line.groupBy("user_id", "_hour").agg(
+        F.count("_touch").alias("_n"), F.sum("_weight").alias("_weight"), F.max("_touch").alias("_touch")
+    )
+    hours = hours.select(
+        "user_id", "_hour", F.sum("_n").over(earlier).alias("_n_before"), F.sum("_weight").over(earlier).alias("_weight_before"),
+        F.max("_touch").over(earlier).alias("_touch_before"),
+    )
+    so_far = Window.partitionBy("user_id", "_hour").orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)
+    running = line.select(
+        "user_id", "_hour", "_order", F.count("_touch").over(so_far).alias("_n"), F.sum("_weight").over(so_far).alias("_weight"),
+        F.max("_touch").over(so_far).alias("_touch"),
+    )
+    zero = F.lit(0)
+    found = running.where("_order is not null").join(hours, ["user_id", "_hour"]).select(
+        "_order.*",
+        (F.col("_n") + F.coalesce("_n_before", zero)).alias("n_sessions"),
+        (F.coalesce("_weight", zero) + F.coalesce("_weight_before", zero)).alias("total_weight"),
+        F.coalesce("_touch", "_touch_before").alias("last_touch"),
+    )
+    return found.where("n_sessions > 0")
 
 
 def engagement_ihc() -> Column:
@@ -220,33 +243,27 @@ def engagement_ihc() -> Column:
 
 
 def engagement_attribution(journeys: DataFrame) -> DataFrame:
-    """Built-in credit model over salted journey rows.
+    """Built-in credit model over measured journey rows.
 
     ``ihc = w / sum(w)`` over the journey with ``w = 1 + holder + 2*closer +
     0.5*impression`` (stored values, even outside 0/1); when the sum is not positive
     every session gets ``1 / n``. Returns ``conversion_id, session_id, ihc``.
     """
-    return engagement_from_stats(with_journey_stats(journeys))
-
-
-def engagement_from_stats(rows: DataFrame) -> DataFrame:
-    """Engagement credit of journey rows that already carry their journey figures."""
-    return rows.select(F.col("conv_id").alias("conversion_id"), "session_id", engagement_ihc().alias("ihc"))
+    return journeys.select(F.col("conv_id").alias("conversion_id"), "session_id", engagement_ihc().alias("ihc"))
 
 
 def last_touch_flag(journeys: DataFrame) -> DataFrame:
-    """``conversion = 1`` on each journey's greatest (event_date, event_time, session_id)."""
-    rows = with_journey_stats(journeys)
-    return rows.select(
+    """Measured journey rows with ``conversion = 1`` on each journey's greatest (event_date, event_time, session_id)."""
+    return journeys.select(
         "conv_id",
         "session_id",
         (touch_order_key() == F.col("last_touch")).cast("int").alias("conversion"),
     )
 
 
-def payload_from_stats(rows: DataFrame) -> DataFrame:
-    """Payload rows of journey rows that already carry their journey figures."""
-    return rows.select(
+def journey_payload(journeys: DataFrame) -> DataFrame:
+    """The scorer's payload row for every measured journey row, with the last-touch flag."""
+    return journeys.select(
         F.col("conv_id").alias("conversion_id"),
         "session_id",
         instant_text("event_date", "event_time").alias("timestamp"),
@@ -258,11 +275,6 @@ def payload_from_stats(rows: DataFrame) -> DataFrame:
     )
 
 
-def journey_payload(journeys: DataFrame) -> DataFrame:
-    """The scorer's payload row for every journey row, with the last-touch flag."""
-    return payload_from_stats(with_journey_stats(journeys))
-
-
 def drop_blank_conversions(payload: DataFrame) -> DataFrame:
     """Drop payload rows whose conversion id is null or empty; spaces-only ids stay."""
     return payload.where(F.col("conversion_id").isNotNull() & (F.col("conversion_id") != F.lit("")))
@@ -283,13 +295,12 @@ def first_journeys(sessions: DataFrame, conversions: DataFrame, n: int | None) -
 
 
 def group_journeys(journeys: DataFrame) -> DataFrame:
-    """One row per conversion with its touchpoints in time order and their count.
+    """One row per conversion of measured journey rows, with its touchpoints in time order and their count.
 
     The list is gathered in two steps, per split and then per conversion, so the
     partial lists are reduced before the final merge; the output row of a journey
     still holds all of its touchpoints, as the payload format requires.
     """
-    rows = with_journey_stats(journeys)
     tp = F.struct(
         F.col("event_date").alias("_d"),
         F.col("event_time").alias("_t"),
@@ -301,7 +312,7 @@ def group_journeys(journeys: DataFrame) -> DataFrame:
         (touch_order_key() == F.col("last_touch")).cast("int").alias("conversion"),
         F.col("impression_interaction").alias("impression_interaction"),
     )
-    partial = rows.groupBy("conv_id", "_split").agg(F.collect_list(tp).alias("_tp"))
+    partial = journeys.groupBy("conv_id", "_split").agg(F.collect_list(tp).alias("_tp"))
     merged = partial.groupBy("conv_id").agg(F.flatten(F.collect_list("_tp")).alias("_tp"))
     touchpoints = F.transform(
         F.array_sort(F.col("_tp")),

@@ -156,7 +156,7 @@ def report_with_fresh_credit(sessions: DataFrame, costs: DataFrame, conversions:
     """
     from touchcredit.operators import journeys as J
 
-    credit = J.engagement_attribution(J.salted_journeys(sessions, conversions)).withColumnRenamed(
+    credit = J.engagement_attribution(J.measured_journeys(sessions, conversions)).withColumnRenamed(
         "conversion_id", "conv_id"
     )
     return with_kpis(channel_report(sessions, costs, conversions, credit)).select(*KPI_REPORT_COLUMNS)

@@ -25,7 +25,7 @@ RERUN_START, RERUN_END = "2025-03-01", "2025-03-14"
 
 def local_credit(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     """Engagement credit of every journey, as ``conv_id, session_id, ihc``."""
-    return J.engagement_attribution(J.salted_journeys(sessions, conversions)).withColumnRenamed(
+    return J.engagement_attribution(J.measured_journeys(sessions, conversions)).withColumnRenamed(
         "conversion_id", "conv_id"
     )
 
@@ -84,12 +84,9 @@ GROUP BY conv_id HAVING isnan(sum(ihc)) OR abs(sum(ihc) - 1.0) > 1e-3"""
 def missing_credit_conversions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conversions with a journey but no stored credit at all."""
     t = AttributionTables(spark, tables_dir)
-    # Only conversions without credit get their journeys built.
     conv = t.conversions().join(t.credit().select("conv_id"), "conv_id", "left_anti")
-    stats = J.journey_stats(J.salted_journeys(t.sessions(), conv))
-    return conv.join(stats, "conv_id").select(
-        "conv_id", "conv_date", "revenue", F.col("n_sessions").cast("long").alias("journey_sessions")
-    )
+    found = J.measured_conversions(t.sessions(), conv)
+    return found.select("conv_id", "conv_date", "revenue", F.col("n_sessions").alias("journey_sessions"))
 
 
 MISSING_CREDIT_CONVERSIONS_SQL = with_ctes(*JOURNEY_CTES) + """

@@ -34,6 +34,14 @@ def _salted(t: AttributionTables) -> DataFrame:
     return J.salted_journeys(t.sessions(), t.conversions())
 
 
+def _measured(t: AttributionTables) -> DataFrame:
+    return J.measured_journeys(t.sessions(), t.conversions())
+
+
+def _journey_figures(t: AttributionTables) -> DataFrame:
+    return J.measured_conversions(t.sessions(), t.conversions())
+
+
 def conversions_in_date_range(
     spark: SparkSession, tables_dir: str, start: str | None = DATE_FILTER_START, end: str | None = DATE_FILTER_END
 ) -> DataFrame:
@@ -131,7 +139,7 @@ FROM journeys"""
 
 def journey_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scorer payload of every journey row, last touch flagged."""
-    return J.journey_payload(_salted(AttributionTables(spark, tables_dir)))
+    return J.journey_payload(_measured(AttributionTables(spark, tables_dir)))
 
 
 JOURNEY_PAYLOAD_SQL = with_ctes(*JOURNEY_CTES, LAST_TOUCH_CTE) + """
@@ -143,7 +151,7 @@ FROM flagged"""
 
 def last_touch_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each journey row with ``conversion = 1`` on the journey's last session only."""
-    return J.last_touch_flag(_salted(AttributionTables(spark, tables_dir)))
+    return J.last_touch_flag(_measured(AttributionTables(spark, tables_dir)))
 
 
 LAST_TOUCH_FLAGS_SQL = with_ctes(*JOURNEY_CTES, LAST_TOUCH_CTE) + """
@@ -168,7 +176,7 @@ FROM journeys j JOIN ranked r ON j.conv_id = r.conv_id WHERE r.journey_rank <= {
 
 def payload_with_conversion_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payload rows whose conversion id is set and non-empty, ready for batching."""
-    payload = J.journey_payload(_salted(AttributionTables(spark, tables_dir)))
+    payload = J.journey_payload(_measured(AttributionTables(spark, tables_dir)))
     return J.drop_blank_conversions(payload).select("conversion_id", "session_id", "channel_label")
 
 
@@ -179,29 +187,22 @@ WHERE conv_id IS NOT NULL AND conv_id <> ''"""
 
 def grouped_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per conversion with its touchpoints in time order and their count."""
-    return J.group_journeys(_salted(AttributionTables(spark, tables_dir)))
+    return J.group_journeys(_measured(AttributionTables(spark, tables_dir)))
 
 
 def engagement_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Built-in engagement-weighted credit of every journey session."""
-    return J.engagement_attribution(_salted(AttributionTables(spark, tables_dir)))
+    return J.engagement_attribution(_measured(AttributionTables(spark, tables_dir)))
 
 
 ENGAGEMENT_CREDIT_SQL = with_ctes(*JOURNEY_CTES, ENGAGEMENT_CTE) + """
 SELECT conv_id AS conversion_id, session_id, ihc FROM engagement"""
 
 
-def _stats(t: AttributionTables) -> DataFrame:
-    return J.journey_stats(_salted(t))
-
-
 def oversized_journeys(spark: SparkSession, tables_dir: str, limit: int = SESSION_LIMIT) -> DataFrame:
     """Journeys longer than the per-request session limit, which are sent alone."""
-    t = AttributionTables(spark, tables_dir)
-    big = _stats(t).where(F.col("n_sessions") > F.lit(limit)).select("conv_id", "n_sessions")
-    return big.join(t.conversions().select("conv_id", "user_id"), "conv_id").select(
-        "conv_id", "user_id", F.col("n_sessions").cast("long").alias("n_sessions")
-    )
+    figures = _journey_figures(AttributionTables(spark, tables_dir))
+    return figures.where(F.col("n_sessions") > F.lit(limit)).select("conv_id", "user_id", "n_sessions")
 
 
 OVERSIZED_JOURNEYS_SQL = with_ctes(*JOURNEY_CTES) + f"""
@@ -211,7 +212,7 @@ GROUP BY conv_id HAVING count(*) > {SESSION_LIMIT}"""
 
 def journey_length_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many journeys have each number of sessions."""
-    stats = _stats(AttributionTables(spark, tables_dir))
+    stats = _journey_figures(AttributionTables(spark, tables_dir))
     return stats.groupBy(F.col("n_sessions").cast("long").alias("n_sessions")).agg(
         F.count(F.lit(1)).alias("journeys")
     )
@@ -229,7 +230,7 @@ def journey_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``percentile_approx`` with accuracy 10,000 keeps each rank within 0.01% of the
     count, far inside the 1% needed to choose request limits.
     """
-    stats = _stats(AttributionTables(spark, tables_dir))
+    stats = _journey_figures(AttributionTables(spark, tables_dir))
     agg = stats.agg(
         F.percentile_approx("n_sessions", [0.5, 0.9, 0.99], 10000).alias("_p"),
         F.max("n_sessions").alias("_max"),

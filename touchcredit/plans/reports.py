@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchcredit.functions.expressions import touch_order_key
 from touchcredit.operators import reporting as R
-from touchcredit.operators.journeys import salted_journeys, with_journey_stats
+from touchcredit.operators.journeys import measured_conversions
 from touchcredit.operators.ordering import with_row_number
 from touchcredit.plans.sql_common import KPI_COLUMNS_SQL, JOURNEYS_CTE, report_ctes, with_ctes
 from touchcredit.sources import schemas as S
@@ -159,8 +158,7 @@ def last_touch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Channel report under last-touch credit, with CPO per order and ROAS."""
     t = AttributionTables(spark, tables_dir)
     sessions, conversions = t.sessions(), t.conversions()
-    rows = with_journey_stats(salted_journeys(sessions, conversions))
-    last = rows.where(touch_order_key() == F.col("last_touch")).select("session_id", "revenue")
+    last = measured_conversions(sessions, conversions).select("last_touch.session_id", "revenue")
     return R.last_touch_report(sessions, t.costs(), last)
 
 

@@ -89,17 +89,17 @@ def journey_rows(sessions: DataFrame, conversions: DataFrame, settings: RunSetti
     selected = J.filter_conversion_dates(conversions, settings.start, settings.end)
     if settings.max_conversions is not None and settings.max_conversions > 0:
         selected = J.earliest_conversions(selected, settings.max_conversions).drop("rank")
-    return J.with_journey_stats(J.salted_journeys(sessions, selected))
+    return J.measured_journeys(sessions, selected)
 
 
 def journey_sizes(rows: DataFrame) -> DataFrame:
-    """One row per journey: ``conversion_id, n_sessions`` (aggregated map-side first)."""
+    """One row per journey of measured journey rows: ``conversion_id, n_sessions`` (aggregated map-side first)."""
     return rows.groupBy(F.col("conv_id").alias("conversion_id")).agg(F.max("n_sessions").alias("n_sessions"))
 
 
 def score_locally(rows: DataFrame) -> DataFrame:
     """Engagement credit of journey rows with a non-empty conversion id."""
-    credit = J.engagement_from_stats(rows)
+    credit = J.engagement_attribution(rows)
     return J.drop_blank_conversions(credit).withColumnRenamed("conversion_id", "conv_id")
 
 
@@ -129,7 +129,7 @@ def score_remotely(
     run_id = settings.run_id
     batches, requests, answers = (run_table(name, run_id) for name in (BATCHES, REQUESTS, RESPONSES))
     if not store.versions(requests):
-        payload = J.drop_blank_conversions(J.payload_from_stats(rows))
+        payload = J.drop_blank_conversions(J.journey_payload(rows))
         sizes = journey_sizes(rows.where((F.col("conv_id") != "")))
         store.write(
             batches,
@@ -235,19 +235,18 @@ def scored_journeys(spark: SparkSession, tables_dir: str, transport: Transport)
     return credit.select("conv_id", "session_id", "ihc")
 
 
-def _sized_journeys(t: AttributionTables) -> DataFrame:
-    return journey_rows(t.sessions(), t.conversions(), RunSettings())
-
-
 def packed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every journey's request batch under the 200-journey, 200-session limits."""
-    return B.pack_batches(journey_sizes(_sized_journeys(AttributionTables(spark, tables_dir))))
+    t = AttributionTables(spark, tables_dir)
+    sizes = J.measured_conversions(t.sessions(), t.conversions())
+    return B.pack_batches(sizes.select(F.col("conv_id").alias("conversion_id"), "n_sessions"))
 
 
 def _stored_journeys(spark: SparkSession, tables_dir: str) -> tuple[TableStore, DataFrame]:
     """Journey rows written once to a fresh run folder, for jobs that read them twice."""
     store = new_run_store(spark)
-    store.write(JOURNEYS, _sized_journeys(AttributionTables(spark, tables_dir)))
+    t = AttributionTables(spark, tables_dir)
+    store.write(JOURNEYS, journey_rows(t.sessions(), t.conversions(), RunSettings()))
     return store, store.read(JOURNEYS)
 
 
@@ -255,14 +254,14 @@ def request_bodies(spark: SparkSession, tables_dir: str, redistribution: dict |
     """One JSON request body per batch with its journey and session counts."""
     store, rows = _stored_journeys(spark, tables_dir)
     store.write(BATCHES, B.pack_batches(journey_sizes(rows)))
-    return B.build_requests(J.payload_from_stats(rows), store.read(BATCHES), redistribution)
+    return B.build_requests(J.journey_payload(rows), store.read(BATCHES), redistribution)
 
 
 def sent_batches(spark: SparkSession, tables_dir: str, transport: Transport) -> DataFrame:
     """Send every request once and return the stored answers (status, body, error)."""
     store, rows = _stored_journeys(spark, tables_dir)
     store.write(BATCHES, B.pack_batches(journey_sizes(rows)))
-    store.write(REQUESTS, B.build_requests(J.payload_from_stats(rows), store.read(BATCHES)))
+    store.write(REQUESTS, B.build_requests(J.journey_payload(rows), store.read(BATCHES)))
     store.append(RESPONSES, score_batches(store.read(REQUESTS), transport))
     return store.read_parts(RESPONSES, RESPONSE_SCHEMA)
 
@@ -289,7 +288,7 @@ def export_journeys_csv(
     empty export is one header-only file. No table is changed.
     """
     settings = RunSettings(start=start, end=end, max_conversions=cap)
-    payload = J.payload_from_stats(journey_rows(t.sessions(), t.conversions(), settings))
+    payload = J.journey_payload(journey_rows(t.sessions(), t.conversions(), settings))
     ordered = payload.orderBy("conversion_id", "timestamp", "session_id")
     (
         ordered.write.mode("errorifexists")
