@@ -95,3 +95,18 @@ class FlakyTransport:
             return None, None, "TimeoutError: timed out"
         except FileExistsError:
             return WorkedTransport()(body)
+
+
+class CountingTransport(WorkedTransport):
+    """Notes each request in a folder, and fails those that hold a given conversion."""
+
+    def __init__(self, folder, failing=None):
+        self.folder, self.failing = folder, failing
+
+    def __call__(self, body):
+        name = "-".join(sorted({r["conversion_id"] for r in json.loads(body)["customer_journeys"]}))
+        with open(f"{self.folder}/{name}", "a") as f:
+            f.write("x")
+        if name == self.failing:
+            raise RuntimeError("the worker died")
+        return super().__call__(body)

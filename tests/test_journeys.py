@@ -1,3 +1,6 @@
+import random
+import re
+
 import pytest
 from helpers import CONVERSION_DDL, SESSION_DDL, WORKED_CONVERSIONS, WORKED_SESSIONS, frame
 
@@ -58,42 +61,35 @@ def test_date_bounds_are_inclusive_text(worked):
     assert J.filter_conversion_dates(c, "", None).count() == 3
 
 
-def test_payload_of_two_session_journey(spark):
-    s = frame(
-        spark,
-        [
-            ("s1", "u1", "2023-08-31", "10:00:00", "Email", 1, 0, 0),
-            ("s2", "u1", "2023-09-01", "11:00:00", "Direct", 1, 1, 0),
-        ],
-        SESSION_DDL,
-    )
-    c = frame(spark, [("c1", "u1", "2023-09-01", "12:00:00", 10.0)], CONVERSION_DDL)
-    rows = sorted(J.journey_payload(J.measured_journeys(s, c)).collect(), key=lambda r: r.timestamp)
-    assert [r.asDict() for r in rows] == [
-        dict(conversion_id="c1", session_id="s1", timestamp="2023-08-31 10:00:00", channel_label="Email",
-             holder_engagement=1, closer_engagement=0, conversion=0, impression_interaction=0),
-        dict(conversion_id="c1", session_id="s2", timestamp="2023-09-01 11:00:00", channel_label="Direct",
-             holder_engagement=1, closer_engagement=1, conversion=1, impression_interaction=0),
-    ]
-
-
-def test_first_journeys_keeps_whole_journeys_in_id_order(spark):
-    s = frame(
-        spark,
-        [
-            ("s1", "u1", "2023-08-31", "10:00:00", "Email", 1, 0, 0),
-            ("s2", "u1", "2023-09-01", "11:00:00", "Direct", 1, 1, 0),
-            ("s3", "u2", "2023-08-31", "12:00:00", "Direct", 0, 1, 0),
-        ],
-        SESSION_DDL,
+def test_payload_keeps_values_and_flags_the_last_touch(worked):
+    rows = {(r.conversion_id, r.session_id): r for r in J.journey_payload(J.measured_journeys(*worked)).collect()}
+    assert rows["c2", "s3"].asDict() == dict(
+        conversion_id="c2", session_id="s3", timestamp="2023-09-01 12:00:00", channel_label="Display",
+        holder_engagement=1, closer_engagement=0, conversion=0, impression_interaction=1,
     )
-    c = frame(
-        spark,
-        [("c1", "u1", "2023-09-01", "12:00:00", 10.0), ("c2", "u2", "2023-09-01", "12:00:00", 12.0)],
-        CONVERSION_DDL,
-    )
-    rows = J.first_journeys(s, c, 1).collect()
-    assert {(r.conv_id, r.session_id) for r in rows} == {("c1", "s1"), ("c1", "s2")}
+    assert {k for k, r in rows.items() if r.conversion} == {("c1", "s2"), ("c2", "s4")}
+
+
+def test_figures_equal_those_of_the_pairs(spark):
+    draw = random.Random(4)
+    times = ["2023-01-01 00:00:00", "2023-01-01 00:00:01", "2023-01-01 00:59:59", "2023-01-01 01:00:00", "2023-01-03 07:00:00", "n/a 0"]
+    places = [t.split(" ") for t in times]
+    s = [(f"s{i:02d}", draw.choice(["u", "v", None]), *draw.choice(places), "X", draw.choice([0, 1, -3]), 1, None) for i in range(60)]
+    c = [(f"c{i:02d}", draw.choice(["u", "v", "w", None]), *draw.choice(places), 1.0) for i in range(40)]
+    s, c = frame(spark, s, SESSION_DDL), frame(spark, c, CONVERSION_DDL)
+    weight = lambda r: 1 + r.holder_engagement + 2 * r.closer_engagement
+    want = {}
+    for r in J.journey_join(s, c).collect():
+        n, total, last = want.get(r.conv_id, (0, 0, ("",)))
+        want[r.conv_id] = (n + 1, total + weight(r), max(last, (r.event_date, r.event_time, r.session_id)))
+    got = {r.conv_id: (r.n_sessions, r.total_weight, tuple(r.last_touch)) for r in J.measured_conversions(s, c).collect()}
+    assert got == want and want
+
+
+def test_pairs_are_joined_once(worked, capsys):
+    J.engagement_attribution(J.measured_journeys(*worked)).explain()
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"Join .*_s_sec#\d+L < _c_sec#\d+L", plan)) == 1
 
 
 def test_non_positive_total_weight_shares_equally(spark):

@@ -30,6 +30,10 @@ def test_position_counts_elements_that_are_no_rows(spark):
         ("200 OK", 0, "not_json"),
         ('[{"conv_id": "k"}] trailing', 0, "not_json"),
         ("", 0, "not_json"),
+        ('[{"conv_id": "k"}]] trailing', 0, "not_json"),
+        ('{"value": [{"conv_id": "k"}]}} x', 0, "not_json"),
+        ('[{"conv_id": 007, "session_id": "s"}]', 0, "not_json"),
+        ('[{"conv_id": 1-2, "session_id": "s"}]', 0, "not_json"),
         ('{"data": [{"conv_id": "k", "conv_id": "m"}]}', 1, "ok"),
         ('[{"session_id": "s1"}, 3, null]', 1, "ok"),
         ('{"results": [], "value": [{"a": 1}]}', 0, "no_rows"),
@@ -89,3 +93,40 @@ def test_sums_within_the_tolerance_pass(spark):
     rows = [("k1", "x1", 0.9995), ("k2", "x1", 0.5), ("k2", "x2", 0.502), ("k3", "x3", -1.0)]
     credit = spark.createDataFrame(rows, "conv_id string, session_id string, ihc double")
     assert {r.conv_id: round(r.total, 6) for r in C.validate_credit_sums(credit, 1e-3).collect()} == {"k2": 1.002, "k3": -1.0}
+
+
+def test_bodies_that_are_no_json_give_no_credit(spark):
+    # Made-up bodies: broken numbers, and text after the end.
+    bodies = ['[{"conv_id": 007, "session_id": "s"}]', '[{"conv_id": 1-2, "session_id": "s"}]', '[{"conv_id": "k", "session_id": "s"}]] x']
+    rows = _responses(spark, [(i, 1, 200, b, None) for i, b in enumerate(bodies)])
+    assert RS.normalize_attribution(rows).count() == 0
+    kept = RS.normalize_attribution(_responses(spark, [(1, 1, 200, '[{"conv_id": 1.50, "session_id": 12345678901234567890123}]', None)])).first()
+    assert (kept.conv_id, kept.session_id) == ("1.50", "12345678901234567890123")
+
+
+# Made-up requests and answers: batch 1 is answered, 2 failed after a good try, 3 was never sent.
+REQUESTS = [(1, ["a", "b", "c", "d", "", None]), (1, ["a", "b", "c", "d", "", None]), (2, ["e"]), (3, ["f"])]
+ANSWER = """{"partialFailureErrors": [7, {"conversion_id": "b", "message": "too old"}, {"conversion_id": "b", "message": "again"}],
+ "value": [{"conversion_id": "a", "session_id": "s", "ihc": 1}, {"conv_id": "a", "session_id": "s", "ihc": 0.5}, 5, {"session_id": "s", "ihc": 1},
+ {"conv_id": "d", "session_id": "", "ihc": 1}, {"conv_id": "a", "session_id": "t", "ihc": "1"}, {"conv_id": "a", "session_id": "u", "ihc": 1.5},
+ {"conv_id": "z", "session_id": "s", "ihc": 1}]}""".replace('"1"', "null")
+
+
+@pytest.fixture()
+def answered(spark):
+    good = '[{"conv_id": "e", "session_id": "s", "ihc": 1}]'
+    rows = [(1, 1, 200, ANSWER, None), (2, 1, 200, good, None), (2, 2, 500, good, None), (9, 1, 200, good, None)]
+    return spark.createDataFrame(REQUESTS, "batch_id bigint, conversion_ids array<string>"), _responses(spark, rows)
+
+
+def test_unscored_conversions_and_why(answered):
+    assert sorted(map(tuple, RS.unscored_conversions(*answered).collect())) == [
+        (1, "b", "rejected", "too old"), (1, "c", "missing", None), (1, "d", "missing", None), (2, "e", "failed", None), (3, "f", "not_sent", None),
+    ]
+
+
+def test_invalid_rows_of_good_answers(answered):
+    assert sorted(map(tuple, RS.invalid_response_rows(*answered).collect())) == [
+        (1, 1, "repeated"), (1, 2, "not_object"), (1, 3, "no_conversion_id"), (1, 4, "no_session_id"),
+        (1, 5, "bad_ihc"), (1, 6, "bad_ihc"), (1, 7, "not_requested"), (9, 0, "not_requested"),
+    ]

@@ -19,6 +19,9 @@ from touchcredit.sources import schemas as S
 from touchcredit.sources.store import TableStore, new_run_store
 from touchcredit.sources.tables import AttributionTables, table_path
 
+# New credit on its way into the stored credit.
+FRESH_CREDIT = "fresh_credit"
+
 # Conversion dates re-scored by the example re-run.
 RERUN_START, RERUN_END = "2025-03-01", "2025-03-14"
 
@@ -34,17 +37,22 @@ def _store_with_given_credit(spark: SparkSession, tables_dir: str) -> TableStore
     return new_run_store(spark, {S.CREDIT: table_path(tables_dir, S.CREDIT)})
 
 
-def upsert_into_store(store: TableStore, incoming: DataFrame, order: list[str] | None = None) -> DataFrame:
-    """Upsert ``incoming`` credit into the store's credit as a new version; return it."""
+def upsert_into_store(store: TableStore, incoming: DataFrame, order: list[str] | None = None) -> int:
+    """Upsert ``incoming`` credit into the store's credit as a new version; return the number of incoming rows.
+
+    ``incoming`` is read more than once, so it should be a stored table.
+    """
     store.write(S.CREDIT, C.upsert_credit(store.read(S.CREDIT), incoming, order))
-    return store.read(S.CREDIT)
+    return incoming.count()
 
 
 def upserted_local_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored credit after upserting fresh engagement credit of every journey."""
     t = AttributionTables(spark, tables_dir)
     store = _store_with_given_credit(spark, tables_dir)
-    return upsert_into_store(store, local_credit(t.sessions(), t.conversions()))
+    store.write(FRESH_CREDIT, local_credit(t.sessions(), t.conversions()))
+    upsert_into_store(store, store.read(FRESH_CREDIT))
+    return store.read(S.CREDIT)
 
 
 _UPSERT_TAIL = """

@@ -15,7 +15,7 @@ from touchcredit.operators.journeys import measured_conversions
 from touchcredit.operators.ordering import with_row_number
 from touchcredit.plans.sql_common import KPI_COLUMNS_SQL, JOURNEYS_CTE, report_ctes, with_ctes
 from touchcredit.sources import schemas as S
-from touchcredit.sources.store import new_run_store
+from touchcredit.sources.store import TableStore, new_run_store
 from touchcredit.sources.tables import AttributionTables, table_path
 
 # Session dates covered by the period KPI job by default.
@@ -76,6 +76,12 @@ CHANNEL_REPORT_SQL = with_ctes(*report_ctes()) + """
 SELECT channel_name, date, cost, ihc, ihc_revenue FROM report"""
 
 
+def replace_report(store: TableStore, report: DataFrame) -> int:
+    """Replace the stored channel report as a whole; return its number of rows."""
+    store.write(S.CHANNEL_REPORTING, report)
+    return store.read(S.CHANNEL_REPORTING).count()
+
+
 def stored_channel_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the channel report, store it as a new version of channel_reporting, read it back.
 
@@ -83,7 +89,7 @@ def stored_channel_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = AttributionTables(spark, tables_dir)
     store = new_run_store(spark)
-    store.write(S.CHANNEL_REPORTING, _report(t))
+    replace_report(store, _report(t))
     return store.read(S.CHANNEL_REPORTING)
 
 
@@ -237,5 +243,5 @@ def replaced_channel_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = AttributionTables(spark, tables_dir)
     store = new_run_store(spark, {S.CREDIT: table_path(tables_dir, S.CREDIT)})
     store.ensure(S.CHANNEL_REPORTING)
-    store.write(S.CHANNEL_REPORTING, _report(t))
+    replace_report(store, _report(t))
     return store.read(S.CHANNEL_REPORTING)

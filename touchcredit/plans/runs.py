@@ -26,7 +26,7 @@ from touchcredit.operators import responses as RS
 from touchcredit.operators.remote import RESPONSE_SCHEMA, Transport, score_batches
 from touchcredit.plans.credit import upsert_into_store
 from touchcredit.plans.loads import ensure_tables, load_conversions_into, load_costs_into, load_sessions_into
-from touchcredit.plans.reports import report_csv_path, write_report_csv
+from touchcredit.plans.reports import replace_report, report_csv_path, write_report_csv
 from touchcredit.plans.scorer import PendingBatchesError
 from touchcredit.plans.sql_common import (
     ENGAGEMENT_CTE,
@@ -122,8 +122,7 @@ def score_remotely(
 
     Batches and request bodies are written once per run id, so retries and restarts send
     the same bodies. Each round sends only what has no good answer yet, counts its
-    attempts on from those stored, and is appended to the run's answers as soon as it
-    completes. Raises :class:`PendingBatchesError` before any credit is written if some
+    attempts on from those stored, and keeps every answer as soon as its task ends. Raises :class:`PendingBatchesError` before any credit is written if some
     batch still has no successful answer after ``max_attempts`` rounds.
     """
     run_id = settings.run_id
@@ -143,7 +142,7 @@ def score_remotely(
         todo = unanswered_requests(store, run_id)
         if todo.isEmpty():
             break
-        store.append(answers, score_batches(todo, transport, attempt, settings.concurrency))
+        store.append_each(answers, score_batches(todo, transport, attempt, settings.concurrency))
     pending = unanswered_requests(store, run_id).count()
     if pending:
         raise PendingBatchesError(pending)
@@ -188,10 +187,10 @@ def run_attribution(
     store.write(RUN_CREDIT, score_journeys(store, rows, settings, transport))
     run_credit = store.read(RUN_CREDIT)
     order = ["batch_id", "position"] if "position" in run_credit.columns else None
-    upsert_into_store(store, run_credit, order)
+    credit_rows = upsert_into_store(store, run_credit, order)
 
     violations = C.validate_credit_sums(run_credit, settings.tolerance)
-    store.write(S.CHANNEL_REPORTING, R.channel_report(sessions, costs, conversions, store.read(S.CREDIT)))
+    report_rows = replace_report(store, R.channel_report(sessions, costs, conversions, store.read(S.CREDIT)))
     report = store.read(S.CHANNEL_REPORTING)
     version = store.versions(S.CHANNEL_REPORTING)[-1]
     csv_path = write_report_csv(report, f"{report_csv_path(store.root)}/v={version:06d}")
@@ -200,7 +199,7 @@ def run_attribution(
     counts = payload.agg(F.count_distinct("conversion_id").alias("j"), F.count(F.lit(1)).alias("p")).first()
     remote_calls = store.read_parts(run_table(RESPONSES, settings.run_id), RESPONSE_SCHEMA).count() if settings.mode != "local" else 0
     summary = spark.createDataFrame(
-        [(counts.j, counts.p, run_credit.count(), report.count(), remote_calls, violations.count())],
+        [(counts.j, counts.p, credit_rows, report_rows, remote_calls, violations.count())],
         SUMMARY_SCHEMA,
     )
     return RunResult(R.with_kpis(report).select(*R.KPI_REPORT_COLUMNS), csv_path, violations, summary)

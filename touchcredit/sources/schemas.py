@@ -7,6 +7,7 @@ Tables are read with these schemas and never with inference. ``loaded_at`` and
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     DoubleType,
     IntegerType,
     LongType,
@@ -22,6 +23,7 @@ SESSION_COSTS = "session_costs"
 CREDIT = "attribution_customer_journey"
 CHANNEL_REPORTING = "channel_reporting"
 SCORER_RESPONSES = "scorer_responses"
+SCORER_REQUESTS = "scorer_requests"
 
 
 def _fields(*spec: tuple[str, object]) -> StructType:
@@ -78,6 +80,11 @@ SCORER_RESPONSES_SCHEMA = _fields(
     ("received_at", TimestampType()),
 )
 
+SCORER_REQUESTS_SCHEMA = _fields(
+    ("batch_id", LongType()),
+    ("conversion_ids", ArrayType(StringType())),
+)
+
 SCHEMAS: dict[str, StructType] = {
     SESSION_SOURCES: SESSION_SOURCES_SCHEMA,
     CONVERSIONS: CONVERSIONS_SCHEMA,
@@ -85,6 +92,7 @@ SCHEMAS: dict[str, StructType] = {
     CREDIT: CREDIT_SCHEMA,
     CHANNEL_REPORTING: CHANNEL_REPORTING_SCHEMA,
     SCORER_RESPONSES: SCORER_RESPONSES_SCHEMA,
+    SCORER_REQUESTS: SCORER_REQUESTS_SCHEMA,
 }
 
 # Source columns that must not be null for a row to be accepted, in declared order.

@@ -101,6 +101,16 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def append_each(self, table: str, df: DataFrame) -> str:
+        """Like :meth:`append`, but the rows of each task are kept as soon as it ends, even if the write fails later.
+
+        For rows that are dear to make again. They are read by :meth:`read_parts` as well.
+        """
+        path = f"{self.root}/{table}/kept={uuid.uuid4().hex[:12]}"
+        # This way of committing moves a task's files to their place when the task ends, not when the job does.
+        df.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(path)
+        return path
+
     def write_part(self, table: str, part_id: int, df: DataFrame) -> str:
         """Write ``df`` as part ``part_id`` of an append-only table, once.
 
@@ -133,6 +143,10 @@ class TableStore:
             first.setdefault(path.rsplit("/", 1)[-1].split("-", 1)[0], path)
         return list(first.values())
 
+    def _kept_files(self, table: str) -> list[str]:
+        fs, p = self._fs_path(f"{self.root}/{table}/kept=*/part-*")
+        return [status.getPath().toString() for status in fs.globStatus(p) or []]
+
     def read_parts(self, table: str, schema, after: int | None = None) -> DataFrame:
         """Committed parts of an append-only table (with a part id above ``after``, if given).
 
@@ -141,6 +155,8 @@ class TableStore:
         parts = self._parts(table)
         if after is not None:
             parts = [p for p in parts if _part_id(p) > after]
+        else:
+            parts = parts + self._kept_files(table)
         if not parts:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*parts)

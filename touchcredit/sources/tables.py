@@ -98,3 +98,6 @@ class AttributionTables:
 
     def responses(self) -> DataFrame:
         return self.raw(S.SCORER_RESPONSES)
+
+    def requests(self) -> DataFrame:
+        return self.raw(S.SCORER_REQUESTS)
