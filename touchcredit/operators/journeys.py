@@ -174,6 +174,36 @@ def conversions_with_journey(sessions: DataFrame, conversions: DataFrame) -> Dat
     return _valid_conversions(conversions).join(first, "user_id").where("_first < _c_sec").select(conversions.columns)
 
 
+def channel_roles(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
+    """Per channel, the journeys it has a session in, and those it opened, assisted and closed.
+
+    A journey's first session is its user's first. Whether a channel has one, two or three sessions in a
+    journey follows from its user's first three sessions of that channel, so no pairs are built.
+    """
+    touches = _valid_sessions(sessions).where("user_id is not null")
+    touches = touches.select("user_id", "session_id", "channel_name", "_s_sec", touch_order_key().alias("_touch"))
+    opening = touches.groupBy("user_id").agg(F.min_by(F.struct("session_id", "channel_name"), "_touch").alias("_opened"))
+    place = F.row_number().over(Window.partitionBy("user_id", "channel_name").orderBy("_s_sec"))
+    seconds = [F.max(F.when(F.col("_place") == k, F.col("_s_sec"))).alias(f"_sec{k}") for k in (1, 2, 3)]
+    early = touches.select("user_id", "channel_name", "_s_sec", place.alias("_place")).where("_place <= 3")
+    early = early.groupBy("user_id", "channel_name").agg(*seconds)
+
+    ends = measured_conversions(sessions, conversions).select(
+        "conv_id", "user_id", instant_seconds("conv_date", "conv_time").alias("_c_sec"), F.col("last_touch.session_id").alias("_last")
+    )
+    ends = ends.join(touches.select(F.col("session_id").alias("_last"), F.col("channel_name").alias("_closed")), "_last")
+    rows = ends.join(opening, "user_id").join(early, "user_id").where("_sec1 < _c_sec")
+    opened, closed = F.col("_opened.channel_name") == F.col("channel_name"), F.col("_closed") == F.col("channel_name")
+    is_end = opened.cast("int") + (closed & (F.col("_last") != F.col("_opened.session_id"))).cast("int")
+    next_one = F.when(is_end == 0, F.col("_sec1")).when(is_end == 1, F.col("_sec2")).otherwise(F.col("_sec3"))
+    return rows.groupBy("channel_name").agg(
+        F.count("*").alias("journeys"),
+        F.count_if(opened).alias("opened"),
+        F.count_if(F.coalesce(next_one < F.col("_c_sec"), F.lit(False))).alias("assisted"),
+        F.count_if(closed).alias("closed"),
+    )
+
+
 def journey_join(sessions: DataFrame, conversions: DataFrame, skew: SkewSettings = DEFAULT_SKEW) -> DataFrame:
     """The raw journey rows: the five conversion columns, then seven session columns."""
     return salted_journeys(sessions, conversions, skew).select(*JOURNEY_COLUMNS)
@@ -198,7 +228,9 @@ def build_journeys(
 
 
 def measured_conversions(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
-    """The conversions that have a journey, with its length, total weight and last touch.
+    """The conversions that have a journey, with its length, total weight, last touch and fingerprint.
+
+    The fingerprint combines the journey's sessions and their weights in any order.
 
     Sessions and conversions of a user stand on one timeline, conversions first within a
     second. A conversion's figures are the totals of all earlier hours and the running
@@ -207,23 +239,25 @@ def measured_conversions(sessions: DataFrame, conversions: DataFrame) -> DataFra
     bought = _valid_conversions(conversions).where("user_id is not null")
     seen = _valid_sessions(sessions).join(bought.select("user_id").distinct(), "user_id", "left_semi")
     touches = seen.select(
-        "user_id", (2 * F.col("_s_sec") + 1).alias("_at"), engagement_weight().alias("_weight"), touch_order_key().alias("_touch")
+        "user_id", (2 * F.col("_s_sec") + 1).alias("_at"), engagement_weight().alias("_weight"), touch_order_key().alias("_touch"),
+        F.xxhash64("session_id", engagement_weight()).alias("_mark"),
     )
     orders = bought.select("user_id", (2 * F.col("_c_sec")).alias("_at"), F.struct(*CONVERSION_COLUMNS).alias("_order"))
     line = touches.unionByName(orders, allowMissingColumns=True).withColumn("_hour", F.floor(F.col("_at") / 7200))
 
     earlier = Window.partitionBy("user_id").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
     hours = line.groupBy("user_id", "_hour").agg(
-        F.count("_touch").alias("_n"), F.sum("_weight").alias("_weight"), F.max("_touch").alias("_touch")
+        F.count("_touch").alias("_n"), F.sum("_weight").alias("_weight"), F.max("_touch").alias("_touch"),
+        F.bit_xor("_mark").alias("_mark"),
     )
     hours = hours.select(
         "user_id", "_hour", F.sum("_n").over(earlier).alias("_n_before"), F.sum("_weight").over(earlier).alias("_weight_before"),
-        F.max("_touch").over(earlier).alias("_touch_before"),
+        F.max("_touch").over(earlier).alias("_touch_before"), F.bit_xor("_mark").over(earlier).alias("_mark_before"),
     )
     so_far = Window.partitionBy("user_id", "_hour").orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)
     running = line.select(
         "user_id", "_hour", "_order", F.count("_touch").over(so_far).alias("_n"), F.sum("_weight").over(so_far).alias("_weight"),
-        F.max("_touch").over(so_far).alias("_touch"),
+        F.max("_touch").over(so_far).alias("_touch"), F.bit_xor("_mark").over(so_far).alias("_mark"),
     )
     zero = F.lit(0)
     found = running.where("_order is not null").join(hours, ["user_id", "_hour"]).select(
@@ -231,6 +265,7 @@ def measured_conversions(sessions: DataFrame, conversions: DataFrame) -> DataFra
         (F.col("_n") + F.coalesce("_n_before", zero)).alias("n_sessions"),
         (F.coalesce("_weight", zero) + F.coalesce("_weight_before", zero)).alias("total_weight"),
         F.coalesce("_touch", "_touch_before").alias("last_touch"),
+        F.coalesce("_mark", zero).bitwiseXOR(F.coalesce("_mark_before", zero)).alias("fingerprint"),
     )
     return found.where("n_sessions > 0")
 

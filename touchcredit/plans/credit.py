@@ -8,12 +8,15 @@ SQL over the raw tables.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchcredit.operators import credit as C
 from touchcredit.operators import journeys as J
 from touchcredit.operators import reporting as R
+from touchcredit.plans.reports import replace_report
 from touchcredit.plans.sql_common import ENGAGEMENT_CTE, JOURNEY_CTES, report_ctes, with_ctes
 from touchcredit.sources import schemas as S
 from touchcredit.sources.store import TableStore, new_run_store
@@ -213,30 +216,30 @@ _RERUN_CTES = (*JOURNEY_CTES[:-1], _RANGE_JOURNEYS_CTE, ENGAGEMENT_CTE)
 RERUN_DATE_RANGE_SQL = with_ctes(*_RERUN_CTES) + _UPSERT_TAIL
 
 
-def refresh_report_incrementally(
-    store: TableStore, t: AttributionTables, old_credit: DataFrame, fresh: DataFrame
-) -> DataFrame:
-    """Bring the stored channel report up to date after ``fresh`` credit was upserted.
+def refresh_report_rows(store: TableStore, t: AttributionTables, changed_sessions: DataFrame) -> int:
+    """Rewrite the stored report's rows for every channel and day that a changed session is or was in.
 
-    Only report rows whose (channel, date) holds a session of a new or changed pair
-    are rebuilt; the other rows are carried over from the stored report. The result
-    is written as a new version of channel_reporting and returned.
+    ``changed_sessions`` holds ``session_id``. All other rows are carried over. Returns the
+    number of rows of the new report.
     """
-    sessions = t.sessions()
-    changed = C.credit_changes(old_credit, fresh).where(F.col("change").isin("new", "changed"))
-    affected = (
-        changed.select("session_id")
-        .join(sessions.select("session_id", "channel_name", F.col("event_date").alias("date")), "session_id")
-        .select("channel_name", "date")
-        .distinct()
-    )
-    affected_sessions = sessions.join(
-        affected.withColumnRenamed("date", "event_date"), ["channel_name", "event_date"], "left_semi"
-    )
-    rebuilt = R.channel_report(affected_sessions, t.costs(), t.conversions(), store.read(S.CREDIT))
-    kept = store.read(S.CHANNEL_REPORTING).join(affected, ["channel_name", "date"], "left_anti")
-    store.write(S.CHANNEL_REPORTING, kept.unionByName(rebuilt))
-    return store.read(S.CHANNEL_REPORTING)
+    versions = t.raw(S.SESSION_SOURCES).join(changed_sessions, "session_id", "left_semi")
+    days = versions.select("channel_name", F.col("event_date").alias("date")).dropna().distinct()
+    sessions = t.sessions().join(days.withColumnRenamed("date", "event_date"), ["channel_name", "event_date"], "left_semi")
+    rebuilt = R.channel_report(sessions, t.costs(), t.conversions(), store.read(S.CREDIT))
+    kept = store.read(S.CHANNEL_REPORTING).join(days, ["channel_name", "date"], "left_anti")
+    return replace_report(store, kept.unionByName(rebuilt))
+
+
+def recredited_sessions(old_credit: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The sessions whose share ``fresh`` credit adds or changes."""
+    return C.credit_changes(old_credit, fresh).where(F.col("change").isin("new", "changed")).select("session_id")
+
+
+def sessions_touched_since(t: AttributionTables, credit: DataFrame, since: datetime) -> DataFrame:
+    """The sessions for which a session or cost row, or a credited conversion's row, was loaded after ``since``."""
+    late = lambda name: t.raw(name).where(F.col("loaded_at") > F.lit(since))
+    orders = credit.join(late(S.CONVERSIONS), "conv_id", "left_semi").select("session_id")
+    return late(S.SESSION_SOURCES).select("session_id").unionByName(late(S.SESSION_COSTS).select("session_id")).unionByName(orders)
 
 
 def incremental_report_refresh(
@@ -248,7 +251,8 @@ def incremental_report_refresh(
     old_credit = store.read(S.CREDIT)
     store.write(S.CHANNEL_REPORTING, R.channel_report(t.sessions(), t.costs(), t.conversions(), old_credit))
     fresh = rescore_date_range(store, t, start, end)
-    return refresh_report_incrementally(store, t, old_credit, fresh)
+    refresh_report_rows(store, t, recredited_sessions(old_credit, fresh))
+    return store.read(S.CHANNEL_REPORTING)
 
 
 INCREMENTAL_REPORT_REFRESH_SQL = with_ctes(*_RERUN_CTES) + """

@@ -322,3 +322,22 @@ SELECT 'session_sources' AS table_name, session_id AS id, event_date AS date, ev
 FROM s_inst WHERE s_sec IS NULL
 UNION ALL
 SELECT 'conversions', conv_id, conv_date, conv_time FROM c_inst WHERE c_sec IS NULL"""
+
+
+def channel_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel, how many journeys it is part of, opened, assisted and closed."""
+    t = AttributionTables(spark, tables_dir)
+    return J.channel_roles(t.sessions(), t.conversions())
+
+
+CHANNEL_ROLES_SQL = with_ctes(*JOURNEY_CTES) + """
+, placed AS (
+  SELECT conv_id, channel_name,
+         row_number() OVER (PARTITION BY conv_id ORDER BY event_date, event_time, session_id) AS i,
+         count(*) OVER (PARTITION BY conv_id) AS n
+  FROM journeys
+)
+SELECT channel_name, count(DISTINCT conv_id) AS journeys, count(DISTINCT CASE WHEN i = 1 THEN conv_id END) AS opened,
+       count(DISTINCT CASE WHEN i > 1 AND i < n THEN conv_id END) AS assisted,
+       count(DISTINCT CASE WHEN i = n THEN conv_id END) AS closed
+FROM placed GROUP BY channel_name"""
