@@ -25,9 +25,9 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.core.broadcast import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchcredit.llm.staging import staged
@@ -45,14 +45,22 @@ TOXIC_PART = 0.05
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log ratios, toxic to ordinary, of words and word pairs, and the logistic scale."""
+    """Log ratios, toxic to ordinary, of words and word pairs."""
 
     words: np.ndarray
     word_ratio: np.ndarray
     backoff: np.ndarray
     pairs: np.ndarray
     pair_ratio: np.ndarray
-    scale: tuple[float, float]
+
+
+@dataclass(frozen=True)
+class ToxicityScale:
+    """A model that all tasks share, with the slope and base of its logistic scale."""
+
+    model: Broadcast
+    slope: float = 1.0
+    base: float = 0.0
 
 
 def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -79,28 +87,49 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["toxic", "before", "word", "n"])
 
 
-def _ratios(words: pd.DataFrame, pairs: pd.DataFrame, scale: tuple[float, float] = (1.0, 0.0)) -> ToxicityModel:
-    """The two models from counts: ``words`` (word, toxic, ordinary, follows; the pooled rest is word 0) and ``pairs``."""
-    words = words.assign(word=words["word"].to_numpy(np.int64).view(np.uint64)).sort_values("word")
-    names = words["word"].to_numpy()
-    shared = words["follows"].to_numpy(float) / max(words["follows"].sum(), 1)
-    left, right = (found_at(names, pairs[c].to_numpy(np.int64).view(np.uint64)) for c in ("before", "word"))
-    word_logs, weight_logs, pair_logs = [], [], []
-    for label in ("toxic", "ordinary"):
-        n = words[label].to_numpy(float)
-        kept = np.maximum(n - DISCOUNT, 0)
-        share = (kept + (n.sum() - kept.sum() + STRENGTH) * shared) / (n.sum() + STRENGTH)
-        kept = np.maximum(pairs[label].to_numpy(float) - DISCOUNT, 0)
-        of_context = np.bincount(left, kept, len(names))
-        total = np.maximum(n, of_context) + STRENGTH
-        weight = (total - of_context) / total
-        word_logs.append(np.log(share))
-        weight_logs.append(np.log(weight))
-        pair_logs.append(np.log(kept / total[left] + weight[left] * share[right]))
-    keys = _pair(names[left], names[right])
+def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        left, right = (batch.column(c).to_numpy().view(np.uint64) for c in ("before", "word"))
+        yield pa.RecordBatch.from_arrays([pa.array(_pair(left, right).view(np.int64)), batch.column("ratio")], ["key", "ratio"])
+
+
+def _ratios(words: DataFrame, pairs: DataFrame) -> ToxicityModel:
+    """The two models from counts: ``words`` (word, toxic, ordinary, follows; the pooled rest is word 0) and ``pairs``.
+
+    Everything is worked out in Spark, and only the names and ratios are fetched.
+    """
+    labels = ("toxic", "ordinary")
+    kept = {c: F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) for c in labels}
+    sums = words.agg(F.sum("follows").alias("follows"), *[F.sum(c).alias(c) for c in labels], *[F.sum(kept[c]).alias(f"kept_{c}") for c in labels]).head()
+
+    def share(c: str) -> Column:
+        freed = sums[c] - sums[f"kept_{c}"] + STRENGTH
+        return (kept[c] + freed * F.col("follows") / max(sums["follows"], 1)) / (sums[c] + STRENGTH)
+
+    known = words.select("word")
+    pairs = pairs.join(known, "word", "left_semi").join(known.withColumnRenamed("word", "before"), "before", "left_semi")
+    pairs = staged(pairs, "frequent-pairs")
+    contexts = pairs.groupBy(F.col("before").alias("word")).agg(*[F.sum(kept[c]).alias(f"of_{c}") for c in labels])
+    words = words.join(contexts, "word", "left").fillna(0.0, [f"of_{c}" for c in labels])
+    total = {c: F.greatest(F.col(c), F.col(f"of_{c}")) + STRENGTH for c in labels}
+    words = words.select(
+        "word", *[share(c).alias(f"share_{c}") for c in labels], *[total[c].alias(f"total_{c}") for c in labels],
+        *[((total[c] - F.col(f"of_{c}")) / total[c]).alias(f"weight_{c}") for c in labels],
+    )
+    words = staged(words, "word-shares")
+    ratio = lambda part: (F.log(part("toxic")) - F.log(part("ordinary"))).cast("float").alias("ratio")
+    before = words.drop("share_toxic", "share_ordinary").withColumnRenamed("word", "before")
+    pairs = pairs.join(before, "before").join(words.select("word", "share_toxic", "share_ordinary"), "word")
+    pairs = pairs.select("before", "word", ratio(lambda c: kept[c] / F.col(f"total_{c}") + F.col(f"weight_{c}") * F.col(f"share_{c}")))
+
+    found = words.select("word", ratio(lambda c: F.col(f"share_{c}")), ratio(lambda c: F.col(f"weight_{c}")).alias("backoff")).toArrow()
+    names = found.column("word").to_numpy().view(np.uint64)
+    order = np.argsort(names)
+    single = [names[order], *(found.column(c).to_numpy()[order] for c in ("ratio", "backoff"))]
+    found = pairs.mapInArrow(_keyed, "key bigint, ratio float").toArrow()
+    keys = found.column("key").to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    ratio, backoff, pair_ratio = (x[0] - x[1] for x in (word_logs, weight_logs, pair_logs))
-    return ToxicityModel(names, ratio, backoff, keys[order], pair_ratio[order], scale)
+    return ToxicityModel(*single, keys[order], found.column("ratio").to_numpy()[order])
 
 
 def evidence(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
@@ -130,7 +159,7 @@ def _fitted(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(weight[0] / spread), float(weight[1])
 
 
-def learned_toxicity(documents: DataFrame, text: str = "text", toxic: str = "toxic") -> ToxicityModel | float:
+def learned_toxicity(documents: DataFrame, text: str = "text", toxic: str = "toxic") -> ToxicityScale | float:
     """The model of the labelled rows (``toxic`` 0 or 1), or a fixed score when a label is missing."""
     spark = documents.sparkSession
     ship_library(spark)
@@ -149,37 +178,36 @@ def learned_toxicity(documents: DataFrame, text: str = "text", toxic: str = "tox
     both = F.col("toxic") + F.col("ordinary")
     words = pairs.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"), F.count("*").alias("follows"))
     words = words.withColumn("word", F.when(both >= LEAST_COUNT, F.col("word")).otherwise(0))
-    words = words.groupBy("word").agg(*[F.sum(c).alias(c) for c in ("toxic", "ordinary", "follows")]).toPandas()
-    frequent = pairs.where((both >= LEAST_COUNT) & (F.col("before") != 0)).toPandas()
-    frequent = frequent[frequent["before"].isin(words["word"]) & frequent["word"].isin(words["word"])]
-    if words.empty:
+    words = words.groupBy("word").agg(*[F.sum(c).alias(c) for c in ("toxic", "ordinary", "follows")])
+    words = staged(words, "label-words")
+    if words.isEmpty():
         return sizes[1] / (sizes[0] + sizes[1])
-    model = _ratios(words, frequent)
+    model = spark.sparkContext.broadcast(_ratios(words, pairs.where((both >= LEAST_COUNT) & (F.col("before") != 0))))
     known = sample.where(apart).mapInArrow(_measuring(model), "toxic int, evidence double").toPandas()
     if known["toxic"].nunique() < 2:
-        return model
-    return ToxicityModel(*[getattr(model, f) for f in list(model.__dataclass_fields__)[:-1]], _fitted(known["evidence"].to_numpy(), known["toxic"].to_numpy(float)))
+        return ToxicityScale(model)
+    return ToxicityScale(model, *_fitted(known["evidence"].to_numpy(), known["toxic"].to_numpy(float)))
 
 
-def _measuring(model: ToxicityModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _measuring(model: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunked(batches):
-            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(evidence(model, batch.column("text")))], ["toxic", "evidence"])
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(evidence(model.value, batch.column("text")))], ["toxic", "evidence"])
 
     return measured
 
 
-def _scoring(model: ToxicityModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _scoring(scale: ToxicityScale) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunked(batches):
-            slope, base = model.scale
-            score = 1 / (1 + np.exp(-np.clip(slope * evidence(model, batch.column("text")) + base, -500, 500)))
+            x = evidence(scale.model.value, batch.column("text"))
+            score = 1 / (1 + np.exp(-np.clip(scale.slope * x + scale.base, -500, 500)))
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(score)], ["key", "score"])
 
     return scored
 
 
-def toxicity_scores(documents: DataFrame, model: ToxicityModel | float, key: str = "doc_id", text: str = "text") -> DataFrame:
+def toxicity_scores(documents: DataFrame, model: ToxicityScale | float, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key`` and ``score`` (0 to 1, higher is more toxic) of every row."""
     if isinstance(model, float):
         return documents.select(key, F.lit(model).alias("score"))
