@@ -39,9 +39,9 @@ BLOCK_ITEMS = 20_000
 BLOCK_STARTS = 16_384
 WALKS = 3
 SAMPLES = 4
-SAMPLED_WORDS = 3
+SAMPLED_WORDS = 4
 # The stretches of an item have the greatest of these sizes, in words, that it reaches.
-SIZES = (4, 8, 16, 32)
+SIZES = (4, 8, 16)
 
 
 def _plan() -> tuple[np.ndarray, list[list[list[tuple[int, int]]]]]:
