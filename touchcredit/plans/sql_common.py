@@ -8,6 +8,8 @@ with the Spark result.
 
 from __future__ import annotations
 
+import re
+
 # Valid instant: "YYYY-MM-DD HH:MM:SS" with an optional ".fff", hour 00-23.
 _PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{3})?"
 
@@ -132,3 +134,12 @@ JOURNEY_CTES = BASE_CTES + (JOURNEYS_CTE,)
 
 def report_ctes(credit: str = "attribution_customer_journey") -> tuple[str, ...]:
     return BASE_CTES + (REPORT_CTE.replace("{credit}", credit),)
+
+
+def ctes_as_of(until: str, *ctes: str) -> str:
+    """``ctes`` over the rows loaded up to ``until`` only, each under its name with ``old_`` before it."""
+    text = ",".join(ctes)
+    for name in re.findall(r"(?m)^(\w+) AS \(", text):
+        text = re.sub(rf"\b{name}\b", f"old_{name}", text)
+    rows = rf"FROM (SELECT * FROM \1 WHERE loaded_at <= TIMESTAMP '{until}') "
+    return re.sub(r"FROM (session_sources|session_costs|conversions)\b", rows, text)
