@@ -366,22 +366,3 @@ def group_journeys(journeys: DataFrame) -> DataFrame:
         F.size("_tp").cast("int").alias("n_sessions"),
         touchpoints.alias("touchpoints"),
     )
-
-
-def channel_paths(journeys: DataFrame, separator: str) -> DataFrame:
-    """One row per journey: ``conv_id`` and its channels in time order joined by ``separator``.
-
-    Takes salted journey rows. Only the ordering keys and the channel are
-    gathered, first per split and then per conversion.
-    """
-    step = F.struct(
-        F.col("event_date").alias("_d"),
-        F.col("event_time").alias("_t"),
-        F.col("session_id").alias("_s"),
-        F.col("channel_name").alias("_c"),
-    )
-    partial = journeys.groupBy("conv_id", "_split").agg(F.collect_list(step).alias("_p"))
-    merged = partial.groupBy("conv_id").agg(F.flatten(F.collect_list("_p")).alias("_p"))
-    return merged.select(
-        "conv_id", F.array_join(F.transform(F.array_sort("_p"), lambda x: x["_c"]), separator).alias("path")
-    )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from touchcredit.functions.expressions import instant_seconds
 from touchcredit.operators import journeys as J
 from touchcredit.operators.ordering import with_row_number
+from touchcredit.operators.paths import top_paths
 from touchcredit.plans.sql_common import (
     ENGAGEMENT_CTE,
     JOURNEY_CTES,
@@ -27,7 +28,6 @@ BUILD_START, BUILD_END, BUILD_CAP = "2025-03-01", "2025-03-31", 1000
 FIRST_JOURNEYS_N = 300
 SESSION_LIMIT = 200
 TOP_PATHS_K = 20
-PATH_SEPARATOR = " > "
 
 
 def _salted(t: AttributionTables) -> DataFrame:
@@ -261,9 +261,8 @@ def distinct_journeys_per_day(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def top_journey_paths(spark: SparkSession, tables_dir: str, k: int = TOP_PATHS_K) -> DataFrame:
     """The k most frequent channel paths of converting journeys, ties by path text."""
-    paths = J.channel_paths(_salted(AttributionTables(spark, tables_dir)), PATH_SEPARATOR)
-    counts = paths.groupBy("path").agg(F.count(F.lit(1)).alias("journeys"))
-    top = counts.orderBy(F.desc("journeys"), F.asc("path")).limit(k)
+    t = AttributionTables(spark, tables_dir)
+    top = top_paths(t.sessions(), t.conversions(), k)
     return top.select(
         F.row_number().over(Window.orderBy(F.desc("journeys"), F.asc("path"))).cast("int").alias("rank"),
         "path",
@@ -273,7 +272,7 @@ def top_journey_paths(spark: SparkSession, tables_dir: str, k: int = TOP_PATHS_K
 
 TOP_JOURNEY_PATHS_SQL = with_ctes(*JOURNEY_CTES) + f"""
 , paths AS (
-  SELECT conv_id, string_agg(channel_name, '{PATH_SEPARATOR}' ORDER BY event_date, event_time, session_id) AS path
+  SELECT conv_id, string_agg(channel_name, ' > ' ORDER BY event_date, event_time, session_id) AS path
   FROM journeys GROUP BY conv_id
 ),
 counts AS (SELECT path, count(*) AS journeys FROM paths GROUP BY path)
