@@ -11,7 +11,7 @@ kind to those of all documents, except for word length, which differs between la
 
 Null text has no words. Null languages and sources form groups of their own. A document
 without any word has no measures and fails the base rules. Repeated rows are judged
-alike, and further columns pass through untouched.
+alike, and further columns pass through untouched, but for those named like a column that is added.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from touchcredit.llm.staging import staged
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 # How far outside the quartiles a measure may lie: in interquartile ranges, plus a slack in the
 # measure's own unit for groups in which nearly all documents agree.
@@ -45,6 +46,7 @@ def with_text_measures(documents: DataFrame, text: str = "text") -> DataFrame:
     are compared word by word, so a shared hash alone does not count. A text of n words
     takes n log n time and linear memory.
     """
+    documents = documents.drop(*MEASURES)
     body = F.coalesce(F.col(text), F.lit(""))
     trimmed = F.btrim(body, F.lit(SPACES))
     lines = F.filter(F.split(body, "\n", -1), lambda line: F.length(F.btrim(line, F.lit(SPACES))) > 0)
@@ -146,7 +148,7 @@ def group_limits(sketches: DataFrame, groups: list[str]) -> DataFrame:
 
 def judged_documents(documents: DataFrame, text: str = "text", groups: tuple[str, ...] = ("lang", "source")) -> DataFrame:
     """``documents`` with their measures, ``base_failed`` and ``kept``."""
-    measured = with_text_measures(documents, text)
+    measured = with_text_measures(documents.drop("base_failed", "kept"), text)
     keys = [f"_group_{i}" for i in range(len(groups))]
     keyed = measured.select("*", *[F.col(g).alias(k) for g, k in zip(groups, keys)])
     sketches = staged(measure_sketches(keyed, keys), "quality-sketches")
