@@ -14,17 +14,21 @@ within a group are formed: each line meets the earliest of its group.
 Lines without a letter, such as a lone bracket, always stay, and those below ``MIN_NEAR_WORDS``
 words go only if equal. Runs of white space count as one space. Null text stays null. Rows with the
 same id and text count as one document; null ids come first in the order. Further columns
-pass through.
+pass through, but for one named like the count that is added.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchcredit.llm.staging import staged
 
 MIN_NEAR_WORDS = 8
+# Words whose running hashes are made in one array.
+PIECE = 256
 
 
 def _words(line: Column) -> Column:
@@ -35,6 +39,52 @@ def _without(words: Column, i: Column) -> Column:
     return F.concat(F.slice(words, F.lit(1), i), F.slice(words, i + 2, F.size(words)))
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often ``use`` needs it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _xor(hashes: Column) -> Column:
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
+
+
+def _running(hashes: Column) -> Column:
+    """Of each place, all hashes before it combined, and of the place after the last one, all."""
+    first = F.array(F.lit(0).cast("long"))
+    return F.aggregate(hashes, first, lambda so_far, x: F.array_append(so_far, F.element_at(so_far, -1).bitwiseXOR(x)))
+
+
+def _before_each(hashes: Column) -> Column:
+    """Of each place, all hashes before it combined. Long arrays go by pieces, since each step copies what it adds to."""
+    pieces = F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(hashes) - 1) / PIECE).cast("int")),
+        lambda p: _running(F.slice(hashes, p * PIECE + 1, F.lit(PIECE))),
+    )
+
+    def joined(pieces: Column) -> Column:
+        starts = _running(F.transform(pieces, lambda x: F.element_at(x, -1)))
+        within = lambda x, start: F.transform(F.slice(x, F.lit(1), F.size(x) - 1), lambda y: y.bitwiseXOR(start))
+        return F.flatten(_bound(starts, lambda s: F.transform(pieces, lambda x, p: within(x, F.get(s, p)))))
+
+    return _bound(pieces, joined)
+
+
+def line_hash(words: Column) -> Column:
+    """A hash of the words and their places."""
+    return _xor(F.transform(words, lambda w, i: F.xxhash64(w, i)))
+
+
+def variant_hashes(words: Column) -> Column:
+    """For each word, the ``line_hash`` of the line without it: words before it keep their place, those behind move up."""
+
+    def variants(moved: Column, before: Column) -> Column:
+        return _bound(_xor(moved), lambda all_moved: F.zip_with(moved, before, lambda m, b: all_moved.bitwiseXOR(m).bitwiseXOR(b)))
+
+    moved = F.transform(words, lambda w, i: F.xxhash64(w, i - 1))
+    change = F.transform(words, lambda w, i: F.xxhash64(w, i).bitwiseXOR(F.xxhash64(w, i - 1)))
+    return _bound(moved, lambda m: variants(m, _bound(change, _before_each)))
+
+
 def _halves(words: Column) -> Column:
     """Hashes of the line's first and last half, as seen from lines up to one word shorter or longer."""
     n = F.size(words)
@@ -70,14 +120,14 @@ def _near_duplicates(documents: DataFrame, occurrences: DataFrame, firsts: DataF
 
     variants = texts.select(
         "id",
-        F.posexplode(F.transform(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.xxhash64(_without(F.col("words"), i)))).alias("at", "hash"),
+        F.posexplode(variant_hashes(F.col("words"))).alias("at", "hash"),
     )
     variants = staged(variants, "line-variants")
     groups = variants.groupBy("hash", "at").agg(F.min("id").alias("earliest"), F.max("id").alias("latest"))
     groups = staged(groups.where("earliest < latest").drop("latest"), "variant-groups")
     replaced = variants.join(groups, ["hash", "at"]).where("id > earliest").select("id", "earliest", "at", "at")
     replaced = replaced.toDF("id", "earliest", "at", "other_at")
-    whole = texts.select(F.col("id").alias("whole"), F.xxhash64("words").alias("hash"))
+    whole = texts.select(F.col("id").alias("whole"), line_hash(F.col("words")).alias("hash"))
     longer = variants.join(whole, "hash")
     none = F.lit(None).cast("int")
     inserted = longer.select(
@@ -124,7 +174,7 @@ def without_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str
     lines = F.split(F.col(text), "\n", -1)
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_drop"))
     body = F.when(F.col("_drop").isNull(), F.col(text)).otherwise(F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n"))
-    columns = [body.alias(c) if c == text else F.col(f"`{c}`") for c in documents.columns]
+    columns = [body.alias(c) if c == text else F.col(f"`{c}`") for c in documents.columns if c != "n_lines_removed"]
     return joined.select(*columns, F.coalesce(F.size("_drop"), F.lit(0)).cast("long").alias("n_lines_removed"))
 
 
