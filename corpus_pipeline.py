@@ -43,17 +43,33 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return cleaned.where(~F.coalesce(emptied, F.lit(False))).select(document.alias("document")).select("document.*")
 
 
+def _named(docs: DataFrame) -> DataFrame:
+    """``key`` and ``text`` of each document. The key holds its id and a hash of its text, as ids may repeat or be null."""
+    return docs.select(F.struct("doc_id", F.xxhash64("text").alias("body")).alias("key"), "text")
+
+
+def _without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``docs`` but for those with a ``key`` of ``keys``."""
+    gone = keys.select(F.col("key.doc_id").alias("_id"), F.col("key.body").alias("_body"))
+    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_body")), "left_anti")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    copies = staged(near_duplicates(docs).where("not kept").select("doc_id"), "near-copies")
-    return docs.join(copies, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """One document of each group of near-duplicates, and one row of those that repeat an id and text."""
+    judged = staged(near_duplicates(_named(docs), key="key"), "near-copies")
+    repeated = staged(judged.where("kept").groupBy("key").count().where("count > 1").select("key"), "repeated-rows")
+    once = _without(docs, judged.where("not kept").select("key").unionByName(repeated))
+    again = docs.join(
+        repeated.select(F.col("key.doc_id").alias("_id"), F.col("key.body").alias("_body")),
+        F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_body")),
+    )
+    return once.unionByName(again.dropDuplicates(["_id", "_body"]).drop("_id", "_body"))
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    found = benchmark_passages(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    found = staged(found.select("doc_id").distinct(), "benchmark-documents")
-    return docs.join(found, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    found = benchmark_passages(_named(docs), spark.read.parquet(f"{tables_dir}/benchmark.parquet"), key="key")
+    return _without(docs, staged(found.select("key").distinct(), "benchmark-documents"))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
