@@ -44,3 +44,13 @@ def test_leading_paths_equal_the_counted_texts(spark, seed, k, first_steps):
 
 def test_no_journeys_give_no_paths(spark):
     assert top_paths(frame(spark, [], SESSION_DDL), frame(spark, [], CONVERSION_DDL), 3).collect() == []
+
+
+def test_only_long_timelines_are_cut_into_hours(spark):
+    from pyspark.sql import functions as F
+
+    from touchcredit.operators.journeys import in_stretches
+
+    line = spark.createDataFrame([("long", 0), ("long", 3600), ("long", 7300), ("short", 0), ("short", 7200)], "user_id string, at long")
+    found = in_stretches(line, F.col("at"), most_rows=2).select("user_id", "_hour").collect()
+    assert sorted(tuple(r) for r in found) == [("long", 0), ("long", 1), ("long", 2), ("short", 0), ("short", 0)]

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchcredit.functions.expressions import instant_seconds, touch_order_key
-from touchcredit.operators.journeys import measured_conversions
+from touchcredit.llm.staging import staged
+from touchcredit.operators.journeys import in_stretches, measured_conversions
 from touchcredit.sources.checkpoints import ensure_checkpoint_dir
 
 MARK = ">"
@@ -30,13 +31,14 @@ def path_steps(sessions: DataFrame, mark: str = MARK) -> DataFrame:
     """Every dated session with its ``place`` in its user's order, and two hashes of the path text that ends with it.
 
     Hashes are made of the pieces between marks, so channels that hold a mark themselves count by the text they
-    give. Places and hashes are totalled per hour and then over the hours, so one user's sessions spread over tasks.
+    give. Users with many sessions are cut into hours, totalled apart and then added up, so their sessions spread over tasks.
     """
     hour = ["user_id", "_hour"]
     earlier = Window.partitionBy("user_id").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
     so_far = Window.partitionBy(*hour).orderBy("_touch").rowsBetween(Window.unboundedPreceding, 0)
 
-    touches = sessions.withColumn("_hour", F.floor(instant_seconds("event_date", "event_time") / 3600)).where("_hour is not null")
+    touches = sessions.withColumn("_s_sec", instant_seconds("event_date", "event_time")).where("_s_sec is not null and user_id is not null")
+    touches = in_stretches(touches, F.col("_s_sec"))
     pieces = F.split(F.concat(F.lit(" "), "channel_name", F.lit(" ")), re.escape(mark), -1)
     touches = touches.select(*hour, "session_id", "channel_name", touch_order_key().alias("_touch"), pieces.alias("_pieces"))
     counts = touches.groupBy(*hour).agg(F.count("*").alias("_n"), F.sum(F.size("_pieces")).alias("_m"))
@@ -81,6 +83,8 @@ def top_paths(sessions: DataFrame, conversions: DataFrame, k: int, mark: str = M
     A path is its channels with ``mark``, one character between two spaces, between them.
     """
     ensure_checkpoint_dir(sessions.sparkSession)
+    # Only the users who bought have paths, and their sessions are read several times.
+    sessions = staged(sessions.join(conversions.select("user_id").distinct(), "user_id", "left_semi"), "buyers-sessions")
     steps = path_steps(sessions, mark).checkpoint()
     ends = measured_conversions(sessions, conversions).groupBy(F.col("last_touch.session_id").alias("session_id"))
     counted = ends.agg(F.count("*").alias("_n")).join(steps, "session_id").groupBy("path_a", "path_b")
