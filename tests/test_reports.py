@@ -94,3 +94,14 @@ def test_empty_report_csv_is_header_only(spark, scratch_dir):
     files = [f for f in os.listdir(path) if f.endswith(".csv")]
     assert len(files) == 1
     assert open(f"{path}/{files[0]}").read().strip() == '"channel_name","date","cost","ihc","ihc_revenue","CPO","ROAS"'
+
+
+def test_one_grouping_finds_the_rows_of_both_states(spark):
+    from datetime import UTC, datetime
+
+    from touchcredit.plans.restatements import _current_in_both_states
+
+    day = lambda n: datetime(2025, 3, n, tzinfo=UTC)
+    rows = spark.createDataFrame([("a", 1.0, day(1)), ("a", 2.0, day(9)), ("b", 3.0, day(9)), ("c", 4.0, day(2))], "session_id string, cost double, loaded_at timestamp")
+    found = _current_in_both_states(rows, "session_id", day(5)).select("session_id", "cost").collect()
+    assert sorted(tuple(r) for r in found) == [("now:a", 2.0), ("now:b", 3.0), ("now:c", 4.0), ("then:a", 1.0), ("then:c", 4.0)]
