@@ -19,13 +19,14 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchcredit.llm.wordblocks import chunked, range_hashes, text_buffer
+from touchcredit.llm.wordblocks import chunked, found_at, range_hashes, text_buffer
 from touchcredit.operators.workers import ship_library
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -78,10 +79,10 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.slots: dict[int, int] = {}
-        self.slot_ids = np.zeros(1 << 20, np.uint32)
-        self.slot_start = np.zeros(CACHED_PIECES * 2, np.int64)
-        self.slot_length = np.zeros(CACHED_PIECES * 2, np.int64)
+        self.names = np.zeros(0, np.uint64)  # ascending, as are the places and numbers of their ids
+        self.firsts = np.zeros(0, np.int64)
+        self.counts = np.zeros(0, np.int64)
+        self.kept = np.zeros(1 << 20, np.uint32)
         self.filled = 0
 
     # -- pieces ----------------------------------------------------------
@@ -98,30 +99,34 @@ class Encoder:
         starts[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
         return np.flatnonzero(starts[:-1])
 
-    def _learn(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, names: list[int]) -> None:
-        """Encode the pieces and keep their ids under their names."""
-        raw = data.tobytes()
-        joined, alone = [], []
-        for k, (a, b) in enumerate(zip(start.tolist(), end.tolist())):
-            (joined if _SPACE[raw[a]] and 32 < raw[b - 1] < 127 else alone).append(k)
-        groups = [joined[i : i + 2000] for i in range(0, len(joined), 2000)] + [[k] for k in alone]
-        texts = [b"".join(raw[start[k] : end[k]] for k in group).decode("utf-8", "replace") for group in groups]
-        encoded = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        for group, ids in zip(groups, encoded):
-            if len(group) == 1:
-                bounds = np.array([0, len(ids)])
-            else:
-                ends = np.cumsum(self.length[ids])
-                bounds = np.concatenate([[0], np.searchsorted(ends, np.cumsum(end[group] - start[group])) + 1])
-            while self.filled + len(ids) > len(self.slot_ids):
-                self.slot_ids = np.concatenate([self.slot_ids, np.zeros_like(self.slot_ids)])
-            self.slot_ids[self.filled : self.filled + len(ids)] = ids
-            first = len(self.slots)
-            self.slot_start[first : first + len(group)] = self.filled + bounds[:-1]
-            self.slot_length[first : first + len(group)] = np.diff(bounds)
-            for j, k in enumerate(group):
-                self.slots[names[k]] = first + j
-            self.filled += len(ids)
+    def _learn(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, names: np.ndarray) -> None:
+        """Encode the pieces and keep their ids under their names, which ascend."""
+        length, last = end - start, data[end - 1]
+        joins = _SPACE[data[start]] & (last > 32) & (last < 127)
+        joined, alone = np.flatnonzero(joins), np.flatnonzero(~joins)
+        groups = [joined[i : i + 2000] for i in range(0, len(joined), 2000)]
+        raw = [data[flat_ranges(start[group], length[group])].tobytes() for group in groups]
+        raw += [data[a:b].tobytes() for a, b in zip(start[alone].tolist(), end[alone].tolist())]
+        encoded = self.tokenizer.encode_batch_fast([x.decode("utf-8", "replace") for x in raw], add_special_tokens=False)
+        parts = [e.ids for e in encoded]
+        sizes = np.array([len(x) for x in parts])
+        ids = np.fromiter(chain.from_iterable(parts), np.uint32, int(sizes.sum()))
+        before = np.cumsum(sizes) - sizes
+        firsts, counts = np.zeros((2, len(start)), np.int64)
+        for group, at, size in zip(groups, before, sizes):
+            ends = np.cumsum(self.length[ids[at : at + size]])
+            bounds = np.concatenate([[0], np.searchsorted(ends, np.cumsum(length[group])) + 1])
+            firsts[group], counts[group] = at + bounds[:-1], np.diff(bounds)
+        firsts[alone], counts[alone] = before[len(groups) :], sizes[len(groups) :]
+
+        while self.filled + len(ids) > len(self.kept):
+            self.kept = np.concatenate([self.kept, np.zeros_like(self.kept)])
+        self.kept[self.filled : self.filled + len(ids)] = ids
+        at = np.searchsorted(self.names, names)
+        self.names, self.firsts, self.counts = (
+            np.insert(old, at, new) for old, new in ((self.names, names), (self.firsts, self.filled + firsts), (self.counts, counts))
+        )
+        self.filled += len(ids)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
@@ -130,17 +135,14 @@ class Encoder:
             return np.zeros(0, np.uint32), np.zeros(len(offsets) - 1, np.int64)
         end = np.append(start[1:], len(data))
         names, first, piece = np.unique(range_hashes(data, start, end, _EXACT), return_index=True, return_inverse=True)
-        if len(self.slots) + len(names) > len(self.slot_start):
+        if len(self.names) + len(names) > CACHED_PIECES:
             self._forget()
-            if len(names) > len(self.slot_start):
-                self.slot_start, self.slot_length = np.zeros(len(names), np.int64), np.zeros(len(names), np.int64)
-        names = names.tolist()
-        new = [k for k, name in enumerate(names) if name not in self.slots]
-        if new:
-            self._learn(data, start[first[new]], end[first[new]], [names[k] for k in new])
-        slot = np.array([self.slots[name] for name in names])[piece]
-        length = self.slot_length[slot]
-        ids = self.slot_ids[flat_ranges(self.slot_start[slot], length)]
+        new = np.flatnonzero(found_at(self.names, names) < 0)
+        if len(new):
+            self._learn(data, start[first[new]], end[first[new]], names[new])
+        at = np.searchsorted(self.names, names)[piece]
+        length = self.counts[at]
+        ids = self.kept[flat_ranges(self.firsts[at], length)]
         before = np.concatenate([[0], np.cumsum(length)])
         return ids, np.diff(before[np.searchsorted(start, offsets)])
 
@@ -224,6 +226,7 @@ class Encoder:
 @lru_cache(maxsize=2)
 def worker_encoder(text: str) -> Encoder:
     """The encoder of this worker process, made once."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core; threads would only take memory
     return Encoder(text)
 
 
