@@ -17,6 +17,10 @@ fills a task. A block holds its pairs' counts and the documents they stand in; t
 restaurants and dishes are kept per slice and joined to the blocks in each sweep. There are
 more slices the more tokens there are, which keeps the blocks about as large.
 
+All word pairs with their documents outweigh the texts, so they are kept small: frequent words go
+by their rank instead of their hash, documents by a number, and arrays are compressed. Shuffle
+files go as soon as their job has written its result.
+
 Words are lower-cased runs without white space; each text ends with one more token. Null text
 is an empty text. Nothing learned leaves every token at the even spread. Rows with equal ids
 and texts share their result.
@@ -29,11 +33,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchcredit.llm.staging import staged
-from touchcredit.llm.wordblocks import chunked, found_at, summed, text_buffer, words_of
+from touchcredit.llm.wordblocks import chunked, found_at, packed, summed, text_buffer, unpacked, words_of
 from touchcredit.operators.workers import ship_library
 
 DISCOUNT = 0.8
@@ -41,13 +46,23 @@ STRENGTH = 10.0
 SWEEPS = 3
 BURN_IN = 1
 LEAST_SLICES = 16
-BLOCK_TOKENS = 500_000
+BLOCK_TOKENS = 2_000_000
+# A word goes by its rank if at least one in so many tokens is that word, so there are no more ranks than this.
+RANKED = 4_000_000
 # Up to so many words, the slices are sent to all tasks; beyond, they are joined by a shuffle.
 SENT_WORDS = 8_000_000
+# A task adds up so many sums of documents before it passes them on.
+HELD_SUMS = 1_000_000
 END = np.uint64(1)
+# A document's number is made of its task, its chunk of text there and its place in the chunk; a shelf is 16 chunks.
+_TASK_BITS, _CHUNK_BITS, _SHELF_BITS = 44, 22, 26
 
 _BLOCK = "block bigint, word_slice bigint, context_slice bigint, names binary, befores binary, words binary, contexts binary, counts binary, sizes binary, docs binary, times binary"
-_SLICE = "slice bigint, names binary, counts binary, seats array<binary>, parent_customers double, parent_tables double"
+_SLICE = "slice bigint, names binary, counts binary, tables array<binary>, own array<binary>, parent_customers double, parent_tables double"
+_KNOWN = "names binary, places binary, counts binary, seats array<binary>"
+_SUMS = ("score", "base", "unknown")
+_POSTING = np.dtype([("word", "<u8"), ("context", "<u8"), ("doc", "<i8"), ("times", "<u4"), ("learn", "u1")])
+_LISTED = np.dtype([("doc", "<i8"), ("key", "<i8"), ("tokens", "<u4")])
 
 
 @dataclass(frozen=True)
@@ -91,63 +106,100 @@ def _opened(rows: pa.Table) -> pa.Table:
     word, n = rows["word"].to_numpy().view(np.uint64), rows["n"].to_numpy()
     order = np.argsort(word)
     n = n[order].astype("<f4")
-    seats = np.stack([0.2 * n, n]).astype("<f4")
-    row = {"slice": rows["slice"][0].as_py(), "names": word[order].tobytes(), "counts": n.tobytes(), "seats": [seats.tobytes()]}
+    row = {"slice": rows["slice"][0].as_py(), "names": packed(word[order]), "counts": packed(n), "tables": [packed((0.2 * n).astype("<f4"))], "own": [packed(n)]}
     return pa.Table.from_pylist([row | {"parent_customers": 0.0, "parent_tables": 0.0}], _SLICE_ARROW)
 
 
 _SLICE_ARROW = pa.schema(
-    [("slice", pa.int64()), ("names", pa.binary()), ("counts", pa.binary()), ("seats", pa.list_(pa.binary())), ("parent_customers", pa.float64()), ("parent_tables", pa.float64())]
+    [("slice", pa.int64()), ("names", pa.binary()), ("counts", pa.binary()), ("tables", pa.list_(pa.binary())), ("own", pa.list_(pa.binary())), ("parent_customers", pa.float64()), ("parent_tables", pa.float64())]
 )
 
 
-def _posted(slices: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Word, context, document and number of times of all word pairs, by block."""
+def _coded(words: np.ndarray, ranked: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Ranks of the words in ``ranked``, which ``order`` sorts; other words as they are."""
+    at = found_at(ranked[order], words)
+    return np.where(at < 0, words, order[at].astype(np.uint64))
+
+
+def _decoded(codes: np.ndarray, ranked: np.ndarray) -> np.ndarray:
+    return np.where(codes < len(ranked), ranked[np.minimum(codes, np.uint64(len(ranked) - 1))], codes)
+
+
+def _posted(slices: int, ranked: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Word, context, document and number of times of all word pairs, by block.
+
+    A row with a block below 0 lists the documents of a chunk instead, with their keys and tokens.
+    """
 
     def posted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunked(batches):
+        order = np.argsort(ranked)
+        task = TaskContext.get().partitionId() << _TASK_BITS
+        for k, batch in enumerate(chunked(batches)):
             doc, word, before = _tokens(batch.column("text"))
-            held_out = batch.column("held_out").to_numpy(zero_copy_only=False)[doc]
-            block = (_slice_of(word, slices) * slices + _slice_of(before, slices)) * 2 + held_out
-            (block, word, before, doc), times = summed([block, word, before, doc])
-            keys = batch.column("row").to_numpy(zero_copy_only=False)[doc]
-            first = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
-            bounds = np.append(first, len(block))
-            packed = [[x[a:b].tobytes() for a, b in zip(bounds, bounds[1:])] for x in (word, before, keys, times.astype("<u4"))]
-            columns = [pa.array(block[first] >> 1), pa.array(block[first] % 2 == 0), *[pa.array(x, pa.binary()) for x in packed]]
-            yield pa.RecordBatch.from_arrays(columns, ["block", "learn", "words", "contexts", "docs", "times"])
+            listed = np.zeros(batch.num_rows, _LISTED)
+            listed["doc"] = task + (k << _CHUNK_BITS) + np.arange(batch.num_rows)
+            listed["key"] = batch.column("row").to_numpy(zero_copy_only=False)
+            listed["tokens"] = np.bincount(doc)
+            block = _slice_of(word, slices) * slices + _slice_of(before, slices)
+            code = _coded(word, ranked, order)
+            (block, word, before, doc), times = summed([block, code, np.append(_coded(before[:1], ranked, order), code[:-1]), doc])
+            postings = np.zeros(len(block), _POSTING)
+            postings["word"], postings["context"], postings["doc"], postings["times"] = word, before, listed["doc"][doc], times
+            postings["learn"] = ~batch.column("held_out").to_numpy(zero_copy_only=False)[doc]
+            blocks, parts = _parted(block, postings)
+            blocks = np.append(blocks, -1 - (listed["doc"][0] >> _SHELF_BITS))
+            yield pa.RecordBatch.from_arrays([pa.array(blocks), pa.array([*parts, packed(listed)], pa.binary())], ["block", "postings"])
 
     return posted
 
 
-def _gathered(slices: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """One row per block from all its parts: its words and contexts, and the training count and documents of each pair."""
+def _parted(key: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """The distinct values of ``key``, which ascends, and what stands beside each."""
+    first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+    return key[first], [packed(values[a:b]) for a, b in zip(first, np.append(first[1:], len(key)))]
+
+
+def _gathered(slices: int, ranked: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """One row per block from all its parts: its words and contexts, and the training count and documents of each pair.
+
+    Lists of documents are passed on as ``docs``.
+    """
 
     def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list] = {}
+        held: dict[int, list[bytes]] = {}
         for batch in batches:
             for row in batch.to_pylist():
-                held.setdefault(row["block"], []).append([row[c] for c in ("words", "contexts", "docs", "times", "learn")])
+                if row["block"] < 0:
+                    yield _block_row(row["block"], slices, docs=row["postings"])
+                else:
+                    held.setdefault(row["block"], []).append(row["postings"])
         for block in sorted(held):
-            *parts, learn = zip(*held.pop(block))
-            learn = np.repeat(learn, [len(x) // 4 for x in parts[3]])
-            word, context, doc, times = (np.frombuffer(b"".join(x), kind) for x, kind in zip(parts, (np.uint64, np.uint64, np.int64, "<u4")))
-            names, word = np.unique(word, return_inverse=True)
-            befores, context = np.unique(context, return_inverse=True)
-            order = np.lexsort([doc, context, word])
-            word, context, doc, times, learn = (x[order] for x in (word, context, doc, times, learn))
-            first = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (context[1:] != context[:-1])))
-            counts = np.add.reduceat(times * learn.astype(np.int64), first)
-            sizes = np.diff(np.append(first, len(word)))
-            columns = [names, befores, *[x.astype("<u4") for x in (word[first], context[first], counts, sizes)], doc, times]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([block]), pa.array([block // slices]), pa.array([block % slices]), *[pa.array([x.tobytes()], pa.binary()) for x in columns]],
-                ["block", "word_slice", "context_slice", "names", "befores", "words", "contexts", "counts", "sizes", "docs", "times"],
-            )
+            postings = np.concatenate([unpacked(x, _POSTING) for x in held.pop(block)])
+            names, word = np.unique(_decoded(postings["word"], ranked), return_inverse=True)
+            befores, context = np.unique(_decoded(postings["context"], ranked), return_inverse=True)
+            pair = word * len(befores) + context
+            order = np.lexsort([postings["doc"], pair])
+            pair, postings = pair[order], postings[order]
+            first = np.flatnonzero(np.append(True, pair[1:] != pair[:-1]))
+            columns = {
+                "words": pair[first] // len(befores),
+                "contexts": pair[first] % len(befores),
+                "counts": np.add.reduceat(postings["times"] * postings["learn"].astype(np.int64), first),
+                "sizes": np.diff(np.append(first, len(pair))),
+                "times": postings["times"],
+            }
+            columns = {c: packed(x.astype("<u4")) for c, x in columns.items()}
+            yield _block_row(block, slices, names=packed(names), befores=packed(befores), docs=packed(postings["doc"]), **columns)
 
     return gathered
 
 
+def _block_row(block: int, slices: int, **columns: bytes) -> pa.RecordBatch:
+    names = ["names", "befores", "words", "contexts", "counts", "sizes", "docs", "times"]
+    numbers = [pa.array([x], pa.int64()) for x in (block, block // slices, block % slices)]
+    return pa.RecordBatch.from_arrays([*numbers, *[pa.array([columns.get(c)], pa.binary()) for c in names]], ["block", "word_slice", "context_slice", *names])
+
+
 def drawn_tables(count: np.ndarray, chance: np.ndarray, strength: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """How many tables ``count`` customers of a dish take, when a new table has the weight ``strength * chance``.
 
@@ -166,18 +218,24 @@ def drawn_tables(count: np.ndarray, chance: np.ndarray, strength: np.ndarray, ra
     return tables
 
 
+def _picked(known: dict, names: bytes) -> dict:
+    """What a slice knows of some of its words, and their places in it."""
+    at = found_at(unpacked(known["names"], np.uint64), unpacked(names, np.uint64))
+    seats = [packed(unpacked(x, "<f4")[at]) for x in known["seats"]]
+    return {"names": None, "places": packed(at.astype("<u4")), "counts": packed(unpacked(known["counts"], "<f4")[at]), "seats": seats}
+
+
 class Block:
     """The word pairs of a block, with what its two slices know of their words and contexts."""
 
     def __init__(self, row: dict):
         self.number = row["block"]
-        self.word, self.context, self.count = (np.frombuffer(row[c], "<u4").astype(np.int64) for c in ("words", "contexts", "counts"))
-        self.word_at = found_at(np.frombuffer(row["word_names"], np.uint64), np.frombuffer(row["names"], np.uint64))
-        self.context_at = found_at(np.frombuffer(row["context_names"], np.uint64), np.frombuffer(row["befores"], np.uint64))
-        self.total = np.frombuffer(row["word_counts"], "<f4")[self.word_at].astype(float)
-        self.customers = np.frombuffer(row["context_counts"], "<f4")[self.context_at].astype(float)
-        self._own = [np.frombuffer(x, "<f4").reshape(2, -1)[1, self.word_at].astype(float) for x in row["word_seats"]]
-        self._tables = [np.frombuffer(x, "<f4").reshape(2, -1)[0, self.context_at].astype(float) for x in row["context_seats"]]
+        self.word, self.context, self.count = (unpacked(row[c], "<u4").astype(np.int64) for c in ("words", "contexts", "counts"))
+        word, context = (row[k] if row[k]["places"] else _picked(row[k], row[own]) for k, own in (("word_known", "names"), ("context_known", "befores")))
+        self.word_at, self.context_at = (unpacked(x["places"], "<u4") for x in (word, context))
+        self.total, self.customers = (unpacked(x["counts"], "<f4").astype(float) for x in (word, context))
+        self._own = [unpacked(x, "<f4").astype(float) for x in word["seats"]]
+        self._tables = [unpacked(x, "<f4").astype(float) for x in context["seats"]]
 
     def _lower(self, k: int, parent: Parent, even: float) -> tuple[np.ndarray, np.ndarray]:
         """Of each pair in state ``k``: the parent's probability of the word, and its weight in the context."""
@@ -207,7 +265,7 @@ def _sweeping(sweep: int, parent: Parent, even: float) -> Callable[[Iterator[pa.
             block = Block(row)
             tables = block.seated(sweep, 0, parent, even)
             sides = [(block.word_at, block.word), (block.context_at, block.context)]
-            columns = [[at.astype("<u4").tobytes() for at, _ in sides], [np.bincount(x, tables, len(at)).astype("<f4").tobytes() for at, x in sides]]
+            columns = [[packed(at) for at, _ in sides], [packed(np.bincount(x, tables, len(at)).astype("<f4")) for at, x in sides]]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([row["word_slice"], row["context_slice"]]), pa.array([True, False]), *[pa.array(x, pa.binary()) for x in columns]],
                 ["slice", "as_words", "places", "tables"],
@@ -221,42 +279,95 @@ def _reseated(sweep: int, parent_tables: float, even: float) -> Callable[[pa.Tab
 
     def reseated(slices: pa.Table, sums: pa.Table) -> pa.Table:
         (row,) = slices.to_pylist()
-        tables, above = np.zeros((2, len(row["counts"]) // 4))
+        tables, above = np.zeros((2, len(unpacked(row["counts"], "<f4"))))
         for part in _rows(sums.to_batches()):
-            (above if part["as_words"] else tables)[np.frombuffer(part["places"], "<u4")] += np.frombuffer(part["tables"], "<f4")
+            (above if part["as_words"] else tables)[unpacked(part["places"], "<u4")] += unpacked(part["tables"], "<f4")
         weight = np.full(len(above), STRENGTH + DISCOUNT * parent_tables)
         top = drawn_tables(above, np.full(len(above), even), weight, np.random.default_rng([sweep, row["slice"], 1]))
-        row["seats"].append(np.stack([tables, above - DISCOUNT * top]).astype("<f4").tobytes())
+        row["tables"].append(packed(tables.astype("<f4")))
+        row["own"].append(packed((above - DISCOUNT * top).astype("<f4")))
         return pa.Table.from_pylist([row | {"parent_customers": above.sum(), "parent_tables": top.sum()}], _SLICE_ARROW)
 
     return reseated
 
 
 def _scoring(parents: list[Parent], even: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Each document's sums over its tokens in a block: their number, log probability, log base count, known words."""
+    """Each document's sums over its tokens in a task's blocks, by shelf: log probability, log base count, unknown words."""
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[list[np.ndarray]] = []
         for row in _rows(batches):
             block = Block(row)
             chance = np.zeros(len(block.word))
-            for k in range(BURN_IN, SWEEPS):
-                chance += block.predicted(block.seated(k, k, parents[k], even), k + 1, parents[k + 1], even)
+            for k, sweep in enumerate(range(BURN_IN, SWEEPS)):
+                chance += block.predicted(block.seated(sweep, k, parents[sweep], even), k + 1, parents[sweep + 1], even)
             total = block.total[block.word]
-            values = [np.ones(len(total)), np.log10(chance / (SWEEPS - BURN_IN)), np.log10(total + 0.5), (total > 0).astype(float)]
-            size, times = (np.frombuffer(row[c], "<u4").astype(np.int64) for c in ("sizes", "times"))
-            docs, at = np.unique(np.frombuffer(row["docs"], np.int64), return_inverse=True)
-            sums = [np.bincount(at, np.repeat(v, size) * times, len(docs)) for v in values]
-            yield pa.RecordBatch.from_arrays([pa.array(docs), *map(pa.array, sums)], ["row", "tokens", "score", "base", "known"])
+            values = [np.log10(chance / (SWEEPS - BURN_IN)), np.log10(total + 0.5), (total == 0).astype(float)]
+            size, times = (unpacked(row[c], "<u4").astype(np.int64) for c in ("sizes", "times"))
+            held.append(_by_document(unpacked(row["docs"], np.int64), [np.repeat(v, size) * times for v in values]))
+            if sum(len(x[0]) for x in held) > HELD_SUMS:
+                yield _shelved(held)
+                held = []
+        if held:
+            yield _shelved(held)
 
     return scored
 
 
-def _informed(blocks: DataFrame, slices: DataFrame, seats: Column, sent: bool) -> DataFrame:
-    """The blocks with the slices of their words and of their contexts."""
-    for side in ("word", "context"):
-        own = slices.select(F.col("slice").alias(f"{side}_slice"), *[c.alias(f"{side}_{n}") for c, n in ((F.col("names"), "names"), (F.col("counts"), "counts"), (seats, "seats"))])
-        blocks = blocks.join(F.broadcast(own) if sent else own, f"{side}_slice")
-    return blocks
+def _by_document(doc: np.ndarray, values: list[np.ndarray]) -> list[np.ndarray]:
+    docs, at = np.unique(doc, return_inverse=True)
+    return [docs, *[np.bincount(at, v, len(docs)) for v in values]]
+
+
+def _shelved(held: list[list[np.ndarray]]) -> pa.RecordBatch:
+    """The sums of several blocks added up, one row per shelf."""
+    doc, *values = map(np.concatenate, zip(*held))
+    columns = _by_document(doc, values)
+    shelf = columns[0] >> _SHELF_BITS
+    parts = [_parted(shelf, x) for x in columns]
+    return pa.RecordBatch.from_arrays([pa.array(parts[0][0]), *[pa.array(x, pa.binary()) for _, x in parts]], ["shelf", "docs", *_SUMS])
+
+
+def _totalled(parts: pa.Table) -> pa.Table:
+    """Key, tokens and sums of every document of a shelf, from its lists of documents and the sums of all tasks."""
+    rows = parts.to_pylist()
+    listed = np.concatenate([unpacked(r["docs"], _LISTED) for r in rows if r["score"] is None])
+    listed = listed[np.argsort(listed["doc"])]
+    sums = np.zeros((len(_SUMS), len(listed)))
+    for r in rows:
+        if r["score"] is not None:
+            at = np.searchsorted(listed["doc"], unpacked(r["docs"], np.int64))
+            for total, c in zip(sums, _SUMS):
+                total[at] += unpacked(r[c], np.float64)
+    score, base, unknown = sums
+    tokens = listed["tokens"].astype(float)
+    return pa.table({"row": np.ascontiguousarray(listed["key"]), "tokens": tokens, "score": score, "base": base, "known": tokens - unknown})
+
+
+def _picking(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in _rows(batches):
+        yield pa.RecordBatch.from_pylist([{"block": row["block"]} | _picked(row, row["own"])], _PICKED_ARROW)
+
+
+_PICKED_ARROW = pa.schema([("block", pa.int64()), ("names", pa.binary()), ("places", pa.binary()), ("counts", pa.binary()), ("seats", pa.list_(pa.binary()))])
+
+
+def _informed(blocks: DataFrame, slices: DataFrame, states: Callable[[str], Column], sent: bool) -> DataFrame:
+    """The blocks with what the slices of their words and of their contexts know in some ``states``.
+
+    Slices that are too large to be sent to all tasks are asked for each block's words only.
+    """
+    out = blocks
+    for side, own in (("word", "names"), ("context", "befores")):
+        seats = states("own" if side == "word" else "tables")
+        known = slices.select(F.col("slice").alias(f"{side}_slice"), "names", F.lit(None).cast("binary").alias("places"), "counts", seats.alias("seats"))
+        whole = F.struct("names", "places", "counts", "seats").alias(f"{side}_known")
+        if sent:
+            out = out.join(F.broadcast(known.select(f"{side}_slice", whole)), f"{side}_slice")
+        else:
+            asked = blocks.select("block", f"{side}_slice", F.col(own).alias("own")).join(known, f"{side}_slice")
+            out = out.join(asked.mapInArrow(_picking, f"block bigint, {_KNOWN}").select("block", whole), "block")
+    return out
 
 
 def text_likelihoods(documents: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -269,29 +380,35 @@ def text_likelihoods(documents: DataFrame, held_out: Column, key: str = "doc_id"
     ship_library(spark)
     rows = documents.select(F.col(key).alias("key"), F.xxhash64(key, text).alias("row"), held_out.alias("held_out"), F.col(text).alias("text"))
     counts = rows.select("held_out", "text").mapInArrow(_counted, "word bigint, n bigint")
-    counts = staged(counts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    counts = staged(counts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts", free_shuffle=True)
     tokens, vocabulary, words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.count("*")).head()
     even = 1 / (vocabulary + 1)
     n_slices = max(LEAST_SLICES, int(np.ceil(np.sqrt(tokens / BLOCK_TOKENS))))
     sliced = counts.withColumn("slice", F.shiftrightunsigned("word", 32) % n_slices)
-    slices = staged(sliced.groupBy("slice").applyInArrow(_opened, _SLICE), "vocabulary")
+    slices = staged(sliced.groupBy("slice").applyInArrow(_opened, _SLICE), "vocabulary", free_shuffle=True)
 
-    schema = "block bigint, learn boolean, words binary, contexts binary, docs binary, times binary"
-    postings = rows.select("row", "held_out", "text").mapInArrow(_posted(n_slices), schema).repartition("block")
-    blocks = staged(postings.mapInArrow(_gathered(n_slices), _BLOCK), "word-pairs")
+    frequent = counts.where((F.col("n") > 0) & (F.col("n") * RANKED >= tokens) & (F.col("word") != int(END))).toArrow()
+    order = np.argsort(-frequent["n"].to_numpy(), kind="stable")
+    ranked = np.append(END, frequent["word"].to_numpy().view(np.uint64)[order])
+    postings = rows.select("row", "held_out", "text").mapInArrow(_posted(n_slices, ranked), "block bigint, postings binary").repartition("block")
+    gathered = staged(postings.mapInArrow(_gathered(n_slices, ranked), _BLOCK), "word-pairs", free_shuffle=True)
+    blocks = gathered.where("block >= 0")
 
     parents = [Parent(float(tokens), 0.0)]
     parent_tables = float(vocabulary)
     for sweep in range(SWEEPS):
-        known = _informed(blocks.drop("sizes", "docs", "times"), slices, F.slice("seats", -1, 1), words <= SENT_WORDS)
+        known = _informed(blocks.drop("sizes", "docs", "times"), slices, lambda c: F.slice(c, -1, 1), words <= SENT_WORDS)
         sums = known.mapInArrow(_sweeping(sweep, parents[-1], even), "slice bigint, as_words boolean, places binary, tables binary")
         seated = slices.groupBy("slice").cogroup(sums.groupBy("slice")).applyInArrow(_reseated(sweep, parent_tables, even), _SLICE)
-        slices = staged(seated, "vocabulary")
+        slices = staged(seated, "vocabulary", free_shuffle=True)
         customers, parent_tables = slices.agg(*[F.coalesce(F.sum(c), F.lit(0.0)) for c in ("parent_customers", "parent_tables")]).head()
         parents.append(Parent(customers, parent_tables))
 
-    known = _informed(blocks, slices, F.col("seats"), words <= SENT_WORDS)
-    sums = known.mapInArrow(_scoring(parents, even), "row bigint, tokens double, score double, base double, known double")
+    known = _informed(blocks, slices, lambda c: F.slice(c, BURN_IN + 1, SWEEPS - BURN_IN + 1), words <= SENT_WORDS)
+    sums = known.mapInArrow(_scoring(parents, even), "shelf bigint, docs binary, score binary, base binary, unknown binary")
+    lists = gathered.where("block < 0").select((-1 - F.col("block")).alias("shelf"), "docs")
+    sums = sums.unionByName(lists, allowMissingColumns=True).groupBy("shelf")
+    sums = sums.applyInArrow(_totalled, "row bigint, tokens double, score double, base double, known double")
     sums = sums.groupBy("row").agg(*[F.sum(c).alias(c) for c in ("tokens", "score", "base", "known")])
     keys = rows.select("key", "row", "held_out")
     both = keys.join(keys.groupBy("row").agg(F.count("*").alias("copies")), "row").join(sums, "row")

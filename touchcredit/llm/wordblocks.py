@@ -138,3 +138,16 @@ def found_at(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
         return np.full(len(keys), -1)
     at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
     return np.where(table[at] == keys, at, -1)
+
+
+def packed(values: np.ndarray) -> bytes:
+    """The array compressed, after putting the first bytes of all values together, then the second ones, and so on."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, kind: np.dtype | type | str) -> np.ndarray:
+    """The array that was ``packed``."""
+    with pa.input_stream(pa.py_buffer(data), compression="zstd") as stream:
+        planes = np.frombuffer(stream.read(), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
