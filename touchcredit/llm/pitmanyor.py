@@ -47,6 +47,8 @@ SWEEPS = 3
 BURN_IN = 1
 LEAST_SLICES = 16
 BLOCK_TOKENS = 2_000_000
+# Text is taken in pieces of so many bytes, which bounds a task's memory.
+PIECE_BYTES = 1 << 20
 # A word goes by its rank if at least one in so many tokens is that word, so there are no more ranks than this.
 RANKED = 4_000_000
 # Up to so many words, the slices are sent to all tasks; beyond, they are joined by a shuffle.
@@ -59,7 +61,7 @@ _TASK_BITS, _CHUNK_BITS, _SHELF_BITS = 44, 22, 26
 
 _BLOCK = "block bigint, word_slice bigint, context_slice bigint, names binary, befores binary, words binary, contexts binary, counts binary, sizes binary, docs binary, times binary"
 _SLICE = "slice bigint, names binary, counts binary, tables array<binary>, own array<binary>, parent_customers double, parent_tables double"
-_KNOWN = "names binary, places binary, counts binary, seats array<binary>"
+_PICKED = "block bigint, places binary, counts binary, seats array<binary>"
 _SUMS = ("score", "base", "unknown")
 _POSTING = np.dtype([("word", "<u8"), ("context", "<u8"), ("doc", "<i8"), ("times", "<u4"), ("learn", "u1")])
 _LISTED = np.dtype([("doc", "<i8"), ("key", "<i8"), ("tokens", "<u4")])
@@ -90,7 +92,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each word occurs in training texts; 0 for words of other texts only."""
-    for batch in chunked(batches):
+    for batch in chunked(batches, size=PIECE_BYTES):
         doc, word, _ = _tokens(batch.column("text"))
         learn = ~batch.column("held_out").to_numpy(zero_copy_only=False)[doc]
         (word,), n = summed([word], learn.astype(np.int64))
@@ -134,7 +136,7 @@ def _posted(slices: int, ranked: np.ndarray) -> Callable[[Iterator[pa.RecordBatc
     def posted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = np.argsort(ranked)
         task = TaskContext.get().partitionId() << _TASK_BITS
-        for k, batch in enumerate(chunked(batches)):
+        for k, batch in enumerate(chunked(batches, size=PIECE_BYTES)):
             doc, word, before = _tokens(batch.column("text"))
             listed = np.zeros(batch.num_rows, _LISTED)
             listed["doc"] = task + (k << _CHUNK_BITS) + np.arange(batch.num_rows)
@@ -218,11 +220,20 @@ def drawn_tables(count: np.ndarray, chance: np.ndarray, strength: np.ndarray, ra
     return tables
 
 
-def _picked(known: dict, names: bytes) -> dict:
-    """What a slice knows of some of its words, and their places in it."""
+def _picked(known: dict, names: bytes, states: str) -> dict:
+    """What a slice knows of some of its words, and their places in it; ``states`` names the figures to pick."""
     at = found_at(unpacked(known["names"], np.uint64), unpacked(names, np.uint64))
-    seats = [packed(unpacked(x, "<f4")[at]) for x in known["seats"]]
-    return {"names": None, "places": packed(at.astype("<u4")), "counts": packed(unpacked(known["counts"], "<f4")[at]), "seats": seats}
+    seats = [packed(unpacked(x, "<f4")[at]) for x in known[states]]
+    return {"places": packed(at.astype("<u4")), "counts": packed(unpacked(known["counts"], "<f4")[at]), "seats": seats}
+
+
+# The two slices of a block: the column with its words there, and the figures that it needs of them.
+_SIDES = (("word", "names", "own"), ("context", "befores", "tables"))
+
+
+def _known(row: dict, side: str, names: str, states: str) -> dict:
+    known = row[f"{side}_known"]
+    return known if "places" in known else _picked(known, row[names], states)
 
 
 class Block:
@@ -231,7 +242,7 @@ class Block:
     def __init__(self, row: dict):
         self.number = row["block"]
         self.word, self.context, self.count = (unpacked(row[c], "<u4").astype(np.int64) for c in ("words", "contexts", "counts"))
-        word, context = (row[k] if row[k]["places"] else _picked(row[k], row[own]) for k, own in (("word_known", "names"), ("context_known", "befores")))
+        word, context = (_known(row, *side) for side in _SIDES)
         self.word_at, self.context_at = (unpacked(x["places"], "<u4") for x in (word, context))
         self.total, self.customers = (unpacked(x["counts"], "<f4").astype(float) for x in (word, context))
         self._own = [unpacked(x, "<f4").astype(float) for x in word["seats"]]
@@ -346,27 +357,30 @@ def _totalled(parts: pa.Table) -> pa.Table:
 
 def _picking(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row in _rows(batches):
-        yield pa.RecordBatch.from_pylist([{"block": row["block"]} | _picked(row, row["own"])], _PICKED_ARROW)
+        yield pa.RecordBatch.from_pylist([{"block": row["block"]} | _picked(row, row["asked"], "seats")], _PICKED_ARROW)
 
 
-_PICKED_ARROW = pa.schema([("block", pa.int64()), ("names", pa.binary()), ("places", pa.binary()), ("counts", pa.binary()), ("seats", pa.list_(pa.binary()))])
+_PICKED_ARROW = pa.schema([("block", pa.int64()), ("places", pa.binary()), ("counts", pa.binary()), ("seats", pa.list_(pa.binary()))])
 
 
-def _informed(blocks: DataFrame, slices: DataFrame, states: Callable[[str], Column], sent: bool) -> DataFrame:
-    """The blocks with what the slices of their words and of their contexts know in some ``states``.
+def _informed(blocks: DataFrame, slices: DataFrame, first: int, sent: bool) -> DataFrame:
+    """The blocks with what the slices of their words and of their contexts know, in the states from ``first`` on.
 
     Slices that are too large to be sent to all tasks are asked for each block's words only.
     """
+    last = lambda c: F.slice(c, first, SWEEPS + 1).alias(c)
+    # Both joins take the very same table, so Spark sends it once and executors hold it once.
+    whole = slices.select("slice", F.struct("names", "counts", last("own"), last("tables")).alias("known"))
     out = blocks
-    for side, own in (("word", "names"), ("context", "befores")):
-        seats = states("own" if side == "word" else "tables")
-        known = slices.select(F.col("slice").alias(f"{side}_slice"), "names", F.lit(None).cast("binary").alias("places"), "counts", seats.alias("seats"))
-        whole = F.struct("names", "places", "counts", "seats").alias(f"{side}_known")
+    for side, names, states in _SIDES:
         if sent:
-            out = out.join(F.broadcast(known.select(f"{side}_slice", whole)), f"{side}_slice")
+            known = whole.select(F.col("slice").alias(f"{side}_slice"), F.col("known").alias(f"{side}_known"))
+            out = out.join(F.broadcast(known), f"{side}_slice")
         else:
-            asked = blocks.select("block", f"{side}_slice", F.col(own).alias("own")).join(known, f"{side}_slice")
-            out = out.join(asked.mapInArrow(_picking, f"block bigint, {_KNOWN}").select("block", whole), "block")
+            known = slices.select(F.col("slice").alias(f"{side}_slice"), "names", "counts", last(states).alias("seats"))
+            asked = blocks.select("block", f"{side}_slice", F.col(names).alias("asked")).join(known, f"{side}_slice")
+            picked = asked.mapInArrow(_picking, _PICKED).select("block", F.struct("places", "counts", "seats").alias(f"{side}_known"))
+            out = out.join(picked, "block")
     return out
 
 
@@ -397,14 +411,14 @@ def text_likelihoods(documents: DataFrame, held_out: Column, key: str = "doc_id"
     parents = [Parent(float(tokens), 0.0)]
     parent_tables = float(vocabulary)
     for sweep in range(SWEEPS):
-        known = _informed(blocks.drop("sizes", "docs", "times"), slices, lambda c: F.slice(c, -1, 1), words <= SENT_WORDS)
+        known = _informed(blocks.drop("sizes", "docs", "times"), slices, -1, words <= SENT_WORDS)
         sums = known.mapInArrow(_sweeping(sweep, parents[-1], even), "slice bigint, as_words boolean, places binary, tables binary")
         seated = slices.groupBy("slice").cogroup(sums.groupBy("slice")).applyInArrow(_reseated(sweep, parent_tables, even), _SLICE)
         slices = staged(seated, "vocabulary", free_shuffle=True)
         customers, parent_tables = slices.agg(*[F.coalesce(F.sum(c), F.lit(0.0)) for c in ("parent_customers", "parent_tables")]).head()
         parents.append(Parent(customers, parent_tables))
 
-    known = _informed(blocks, slices, lambda c: F.slice(c, BURN_IN + 1, SWEEPS - BURN_IN + 1), words <= SENT_WORDS)
+    known = _informed(blocks, slices, BURN_IN + 1, words <= SENT_WORDS)
     sums = known.mapInArrow(_scoring(parents, even), "shelf bigint, docs binary, score binary, base binary, unknown binary")
     lists = gathered.where("block < 0").select((-1 - F.col("block")).alias("shelf"), "docs")
     sums = sums.unionByName(lists, allowMissingColumns=True).groupBy("shelf")

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 CHUNK_BYTES = 2 << 20
+_TABLE_STEP = 1 << 18
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -41,7 +42,7 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_powers[0]) < n:
         tables = []
         for base in (_BASE, _INVERSE):
-            steps = np.full(max(n, CHUNK_BYTES), base, np.uint64)
+            steps = np.full(-(-n // _TABLE_STEP) * _TABLE_STEP, base, np.uint64)
             steps[0] = 1
             tables.append(np.multiply.accumulate(steps))
         _powers = tuple(tables)
@@ -68,15 +69,15 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def chunked(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batches cut into slices of about ``CHUNK_BYTES`` of text, whole rows each."""
+def chunked(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut into slices of about ``size`` bytes of text, whole rows each."""
     for batch in batches:
         if not batch.num_rows:
             continue
         _, offsets = text_buffer(batch.column(column))
         at = 0
         while at < batch.num_rows:
-            to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + CHUNK_BYTES, "right")) - 1)
+            to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
             yield batch.slice(at, to - at)
             at = to
 
